@@ -1,0 +1,59 @@
+"""Where jobs read their tables and write their outputs.
+
+Jobs write under the shared folder the cluster names in
+`spark.checkpoint.dir`, one fresh sub-folder per run, so a rerun never
+overwrites or deletes earlier output.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, read from the session.
+
+    On a local master with none configured, a private folder is made and
+    set; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        root = tempfile.mkdtemp(prefix="gapmap-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of job `name` under the shared root."""
+    return os.path.join(shared_root(spark), "gapmap", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write `df` as Parquet at `path` and return the written table.
+
+    Reading the written files back cuts the lineage, so later actions do not
+    recompute the job.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
