@@ -1,0 +1,101 @@
+"""The H3 kernel against published vectors and its own geometric laws."""
+
+import math
+
+import numpy as np
+import pytest
+
+from gapmap.functions import hexgrid as H
+
+
+def cell(lat, lng, res):
+    return H.cell_to_string(H.latlng_to_cell(np.array([lat]), np.array([lng]), res)[0])
+
+
+@pytest.mark.parametrize(
+    "lat,lng,res,expected",
+    [
+        (37.3615593, -122.0553238, 5, "85283473fffffff"),
+        (37.3615593, -122.0553238, 7, "87283472bffffff"),
+        (37.7752702151959, -122.418307270836, 9, "8928308280fffff"),
+        (90.0, 0.0, 0, "8001fffffffffff"),
+    ],
+)
+def test_published_vectors(lat, lng, res, expected):
+    assert cell(lat, lng, res) == expected
+
+
+def test_published_centre():
+    lat, lng = H.cell_to_latlng(int("85283473fffffff", 16))
+    assert lat == pytest.approx(37.345793, abs=1e-6)
+    assert lng == pytest.approx(-121.976376, abs=1e-6)
+
+
+def test_resolution_six_format():
+    text = cell(3.1390, 101.6869, 6)
+    assert len(text) == 15 and text.startswith("86") and text.endswith("ffffff")
+
+
+def test_twelve_pentagons_and_122_base_cells():
+    assert len(H.PENTAGONS) == 12
+    assert len(H.BASE_CELL_HOME) == 122
+    assert set(H.BASE_CELL_LOOKUP.ravel()) - {-1} == set(range(122))
+
+
+def _great_circle(a, b):
+    la1, lo1, la2, lo2 = map(math.radians, (*a, *b))
+    c = math.sin(la1) * math.sin(la2) + math.cos(la1) * math.cos(la2) * math.cos(lo1 - lo2)
+    return math.degrees(math.acos(max(-1.0, min(1.0, c))))
+
+
+@pytest.mark.parametrize("res", [0, 1, 4, 6, 7])
+def test_centre_indexes_back_to_its_cell_worldwide(res):
+    rng = np.random.default_rng(res)
+    n = 400
+    lat = np.degrees(np.arcsin(rng.uniform(-1, 1, n)))
+    lng = rng.uniform(-180, 180, n)
+    cells = H.latlng_to_cell(lat, lng, res)
+    for i in range(n):
+        centre = H.cell_to_latlng(int(cells[i]))
+        back = H.latlng_to_cell(np.array([centre[0]]), np.array([centre[1]]), res)[0]
+        assert back == cells[i]
+        assert _great_circle((lat[i], lng[i]), centre) < 15.0 / math.sqrt(7) ** res
+
+
+def test_points_near_pentagons_round_trip():
+    rng = np.random.default_rng(7)
+    for base in sorted(H.PENTAGONS):
+        f, i, j, k = H.BASE_CELL_HOME[base]
+        plat, plng = H._hex2d_to_geo(*H._to_hex2d((i, j, k)), f, 0, False)
+        for _ in range(40):
+            la, ln = H._az_distance(plat, plng, rng.uniform(0, 2 * math.pi), math.radians(rng.uniform(0, 6)))
+            c = H.latlng_to_cell(np.array([math.degrees(la)]), np.array([math.degrees(ln)]), 3)[0]
+            centre = H.cell_to_latlng(int(c))
+            assert H.latlng_to_cell(np.array([centre[0]]), np.array([centre[1]]), 3)[0] == c
+
+
+def test_boundary_surrounds_the_centre():
+    h = H.latlng_to_cell(np.array([3.139]), np.array([101.687]), 6)[0]
+    boundary = H.cell_to_boundary(int(h))
+    centre = H.cell_to_latlng(int(h))
+    assert len(boundary) == 6
+    dists = [_great_circle(centre, v) for v in boundary]
+    assert max(dists) - min(dists) < 0.01
+    # points between the centre and each vertex stay in the cell
+    for v in boundary:
+        mid = ((centre[0] * 3 + v[0]) / 4, (centre[1] * 3 + v[1]) / 4)
+        assert H.latlng_to_cell(np.array([mid[0]]), np.array([mid[1]]), 6)[0] == h
+
+
+def test_neighbours_are_six_and_mutual():
+    h = int(H.latlng_to_cell(np.array([3.139]), np.array([101.687]), 6)[0])
+    nbrs = H.cell_neighbors(h)
+    assert len(nbrs) == 6 and h not in nbrs
+    for n in nbrs:
+        assert h in H.cell_neighbors(n)
+
+
+def test_null_and_invalid_points():
+    out = H.latlng_to_cell(np.array([np.nan, 3.0]), np.array([101.0, np.nan]), 6)
+    assert list(out) == [0, 0]
+    assert H.cell_to_latlng(0) is None
