@@ -4,82 +4,77 @@
 that also collapses repeated points inside each batch before indexing (one
 pickup point can hold a large share of all rows).  The geometry functions run
 after aggregation, once per occupied cell.
+
+The kernel modules are pickled by value into each UDF, so Python workers on
+a cluster need only NumPy and pandas, not this package.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from gapmap.functions import hexgrid
+from gapmap.functions import hexbatch, hexgrid
+
+cloudpickle.register_pickle_by_value(hexgrid)
+cloudpickle.register_pickle_by_value(hexbatch)
 
 DEFAULT_RESOLUTION = 6
 
+_GEOMETRY_TYPE = T.StructType(
+    [
+        T.StructField("center_lat", T.DoubleType()),
+        T.StructField("center_lng", T.DoubleType()),
+        T.StructField("lats", T.ArrayType(T.DoubleType())),
+        T.StructField("lngs", T.ArrayType(T.DoubleType())),
+    ]
+)
 
-def _index_points(lat: pd.Series, lng: pd.Series, resolution: int) -> pd.Series:
-    la = lat.to_numpy(dtype=np.float64, na_value=np.nan)
-    ln = lng.to_numpy(dtype=np.float64, na_value=np.nan)
-    out = np.full(la.shape[0], None, dtype=object)
-    ok = np.isfinite(la) & np.isfinite(ln)
-    if ok.any():
-        uniq, inverse = np.unique(la[ok] + 1j * ln[ok], return_inverse=True)
-        cells = hexgrid.latlng_to_cell(uniq.real, uniq.imag, resolution)
-        text = np.array([format(int(c), "x") if c else None for c in cells], dtype=object)
-        out[ok] = text[inverse.reshape(-1)]
-    return pd.Series(out, dtype=object)
+_UDFS: dict[object, object] = {}
 
 
-_CELL_UDFS: dict[int, object] = {}
+def _cell_udf(resolution: int):
+    if ("cell", resolution) not in _UDFS:
 
+        def cell(a: pd.Series, b: pd.Series) -> pd.Series:
+            return hexbatch.index_points(a, b, resolution)
 
-def hex_cell(lat: Column, lng: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
-    """H3 cell of a point in degrees, as lower-case hex text; null for null points."""
-    if resolution not in _CELL_UDFS:
+        _UDFS[("cell", resolution)] = pandas_udf(cell, T.StringType())
+    return _UDFS[("cell", resolution)]
 
-        @pandas_udf(T.StringType())
-        def cell_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-            return _index_points(a, b, resolution)
 
-        _CELL_UDFS[resolution] = cell_udf
-    return _CELL_UDFS[resolution](lat.cast("double"), lng.cast("double"))
+def _geometry_udf():
+    if "geometry" not in _UDFS:
 
+        def geometry(cells: pd.Series) -> pd.DataFrame:
+            return hexbatch.geometry(cells)
+
+        _UDFS["geometry"] = pandas_udf(geometry, _GEOMETRY_TYPE)
+    return _UDFS["geometry"]
 
-_GEOMETRY_TYPE = T.StructType(
-    [
-        T.StructField("center_lat", T.DoubleType()),
-        T.StructField("center_lng", T.DoubleType()),
-        T.StructField("lats", T.ArrayType(T.DoubleType())),
-        T.StructField("lngs", T.ArrayType(T.DoubleType())),
-    ]
-)
 
+def _neighbors_udf():
+    if "neighbors" not in _UDFS:
 
-@pandas_udf(_GEOMETRY_TYPE)
-def _geometry_udf(cells: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in cells:
-        center = boundary = None
-        if isinstance(text, str):
-            try:
-                h = hexgrid.string_to_cell(text)
-                center = hexgrid.cell_to_latlng(h)
-                boundary = hexgrid.cell_to_boundary(h)
-            except (ValueError, ArithmeticError):
-                center = boundary = None
-        if center is None or boundary is None:
-            rows.append((None, None, None, None))
-        else:
-            rows.append((center[0], center[1], [p[0] for p in boundary], [p[1] for p in boundary]))
-    return pd.DataFrame(rows, columns=["center_lat", "center_lng", "lats", "lngs"])
+        def neighbors(cells: pd.Series) -> pd.Series:
+            return hexbatch.neighbors(cells)
+
+        _UDFS["neighbors"] = pandas_udf(neighbors, T.ArrayType(T.StringType()))
+    return _UDFS["neighbors"]
+
+
+def hex_cell(lat: Column, lng: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
+    """H3 cell of a point in degrees, as lower-case hex text; null for null points."""
+    return _cell_udf(resolution)(lat.cast("double"), lng.cast("double"))
 
 
 def hex_geometry_struct(cell: Column) -> Column:
     """struct(center_lat, center_lng, boundary) of a cell; all null when it has no geometry."""
-    g = _geometry_udf(cell)
+    g = _geometry_udf()(cell)
     boundary = F.zip_with(g["lats"], g["lngs"], lambda a, b: F.struct(a.alias("lat"), b.alias("lng")))
     return F.struct(
         g["center_lat"].alias("center_lat"),
@@ -88,21 +83,6 @@ def hex_geometry_struct(cell: Column) -> Column:
     )
 
 
-@pandas_udf(T.ArrayType(T.StringType()))
-def _neighbors_udf(cells: pd.Series) -> pd.Series:
-    out = []
-    for text in cells:
-        if not isinstance(text, str):
-            out.append(None)
-            continue
-        try:
-            ids = hexgrid.cell_neighbors(hexgrid.string_to_cell(text))
-        except (ValueError, ArithmeticError):
-            ids = []
-        out.append([format(x, "x") for x in ids])
-    return pd.Series(out, dtype=object)
-
-
 def hex_neighbors(cell: Column) -> Column:
     """Cells that share an edge with the cell, as hex text."""
-    return _neighbors_udf(cell)
+    return _neighbors_udf()(cell)

@@ -1,0 +1,61 @@
+"""Batch functions over pandas Series that run inside Spark's Python workers.
+
+They wrap the `hexgrid` kernel for Arrow batches.  This module and the
+kernel hold no Spark objects, so both are shipped to the workers by value
+inside each UDF and need not be installed there.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from gapmap.functions import hexgrid
+
+
+def index_points(lat: pd.Series, lng: pd.Series, resolution: int) -> pd.Series:
+    """Cell id text per point; repeated points in the batch are indexed once."""
+    la = lat.to_numpy(dtype=np.float64, na_value=np.nan)
+    ln = lng.to_numpy(dtype=np.float64, na_value=np.nan)
+    out = np.full(la.shape[0], None, dtype=object)
+    ok = np.isfinite(la) & np.isfinite(ln)
+    if ok.any():
+        uniq, inverse = np.unique(la[ok] + 1j * ln[ok], return_inverse=True)
+        cells = hexgrid.latlng_to_cell(uniq.real, uniq.imag, resolution)
+        text = np.array([format(int(c), "x") if c else None for c in cells], dtype=object)
+        out[ok] = text[inverse.reshape(-1)]
+    return pd.Series(out, dtype=object)
+
+
+def geometry(cells: pd.Series) -> pd.DataFrame:
+    """Centre and outline vertex lists per cell; all null where there is no geometry."""
+    rows = []
+    for text in cells:
+        center = boundary = None
+        if isinstance(text, str):
+            try:
+                h = hexgrid.string_to_cell(text)
+                center = hexgrid.cell_to_latlng(h)
+                boundary = hexgrid.cell_to_boundary(h)
+            except (ValueError, ArithmeticError):
+                center = boundary = None
+        if center is None or boundary is None:
+            rows.append((None, None, None, None))
+        else:
+            rows.append((center[0], center[1], [p[0] for p in boundary], [p[1] for p in boundary]))
+    return pd.DataFrame(rows, columns=["center_lat", "center_lng", "lats", "lngs"])
+
+
+def neighbors(cells: pd.Series) -> pd.Series:
+    """Edge neighbours per cell as id text lists."""
+    out = []
+    for text in cells:
+        if not isinstance(text, str):
+            out.append(None)
+            continue
+        try:
+            ids = hexgrid.cell_neighbors(hexgrid.string_to_cell(text))
+        except (ValueError, ArithmeticError):
+            ids = []
+        out.append([format(x, "x") for x in ids])
+    return pd.Series(out, dtype=object)
