@@ -42,7 +42,14 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Longitude integer parts accepted after the packed latitude.
 DEFAULT_LNG_PREFIXES = ("100", "101")
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def missing_to_null(c: Column) -> Column:
@@ -52,7 +59,7 @@ def missing_to_null(c: Column) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (no-break space too)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column) -> Column:
@@ -74,23 +81,37 @@ def split_location(c: Column, lng_prefixes: Iterable[str] = DEFAULT_LNG_PREFIXES
     """
     pat = location_pattern(lng_prefixes)
     s = clean_text(c)
-    ok = s.rlike(pat)
-    lat = F.when(ok, F.regexp_extract(s, pat, 1).try_cast("double"))
-    lng = F.when(ok, F.regexp_extract(s, pat, 2).try_cast("double"))
+    # regexp_extract gives '' when the text does not match
+    lat = F.nullif(F.regexp_extract(s, pat, 1), F.lit("")).try_cast("double")
+    lng = F.nullif(F.regexp_extract(s, pat, 2), F.lit("")).try_cast("double")
     return lat, lng
 
 
+def number_value(s: Column) -> Column:
+    """The value of already cleaned text that is a plain decimal number, else null.
+
+    Infinite values (a huge exponent) are kept here; `finite` drops them.
+    """
+    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+
+
+def finite(d: Column) -> Column:
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
 def plain_number(c: Column) -> Column:
-    """The finite value of cleaned text that is a plain decimal number, else null."""
-    s = clean_text(c)
-    d = F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
-    finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(finite, d)
+    """The finite value of raw text that is a plain decimal number, else null."""
+    return finite(number_value(clean_text(c)))
+
+
+def truncated(d: Column, default: int) -> Column:
+    """A finite number truncated toward zero; `default` for null or out of range."""
+    return F.coalesce(d.try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
 def whole_number(c: Column, default: int) -> Column:
     """Plain numbers truncated toward zero; `default` for anything else."""
-    return F.coalesce(plain_number(c).try_cast("bigint"), F.lit(default).cast("bigint"))
+    return truncated(plain_number(c), default)
 
 
 def is_numeric_text(c: Column) -> Column:
@@ -99,18 +120,26 @@ def is_numeric_text(c: Column) -> Column:
     return s.isNull() | plain_number(c).isNotNull()
 
 
-def weekday_from_number(c: Column) -> Column:
-    """ISO weekday numbers to names; other numbers to Monday; text to null."""
-    d = plain_number(c)
+def weekday_name(d: Column) -> Column:
+    """Name of an ISO weekday number (a finite double); other numbers give Monday."""
     n = F.when((d >= 1) & (d < 8), d.cast("int"))
     names = F.array(*[F.lit(x) for x in DAY_NAMES])
     return F.when(d.isNotNull(), F.coalesce(F.try_element_at(names, n), F.lit("Monday")))
 
 
+def capitalised(s: Column) -> Column:
+    """First character upper case, the rest lower case."""
+    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(s.substr(F.lit(2), F.length(s))))
+
+
+def weekday_from_number(c: Column) -> Column:
+    """ISO weekday numbers to names; other numbers to Monday; text to null."""
+    return weekday_name(plain_number(c))
+
+
 def weekday_from_text(c: Column) -> Column:
     """Strip, then upper-case the first character and lower-case the rest."""
-    s = clean_text(c)
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(s.substr(F.lit(2), F.length(s))))
+    return capitalised(clean_text(c))
 
 
 def status_code(c: Column) -> Column:

@@ -137,3 +137,18 @@ def airport_mode_totals(df: DataFrame) -> DataFrame:
             )
         ).alias("t")
     ).select("t.*")
+
+
+def peak_hour_per_cell(df: DataFrame) -> DataFrame:
+    """Per cell: the hour of day losing the most bookings (ties to the earlier hour), its bookings and the cell's total."""
+    per_hour = df.groupBy("h3_cell", "booking_hour").agg(F.sum("total_bookings").alias("bookings"))
+    best = per_hour.groupBy("h3_cell").agg(
+        F.min_by(F.struct("booking_hour", "bookings"), F.struct(-F.col("bookings"), F.col("booking_hour"))).alias("top"),
+        F.sum("bookings").alias("cell_bookings"),
+    )
+    return best.select(
+        "h3_cell",
+        F.col("top.booking_hour").alias("peak_hour"),
+        F.col("top.bookings").alias("peak_bookings"),
+        "cell_bookings",
+    )

@@ -6,8 +6,9 @@ the airport flag and their H3 cell; dropped lines go to the quarantine with
 the reason.  Both come from one classification so that together they hold
 every raw line exactly once.
 
-Everything is a narrow transformation: no shuffle, and the only Python step
-(the H3 cell) runs after the rows that are dropped have been filtered out.
+Everything is a narrow transformation (an input stored in fewer splits than
+there are cores is first spread over them), and the only Python step (the
+H3 cell) runs after the rows that are dropped have been filtered out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,33 @@ TEXT = "text"
 AUTO = "auto"
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer partitions.
+
+    Cleaning is CPU-bound, so a large export stored as one split would run
+    in one task.  Inputs already split into at least as many partitions as
+    there are cores, and streams, are left as they are, with no shuffle.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
+def computed_once(df: DataFrame, passthrough: Sequence, exprs: dict) -> DataFrame:
+    """`df`'s passthrough columns plus `exprs`, each evaluated once per row.
+
+    The expressions are produced by a one-row generator, which predicates on
+    them cannot be pushed through.  Without it, Catalyst would inline the
+    nested cleaning rules into pushed-down filters and repeat them many
+    times per row, below any repartition.
+    """
+    row = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select(*passthrough, F.inline(F.array(row)))
+
+
 def weekday_mode(raw: DataFrame, column: str = "dayofweek") -> str:
     """'numeric' when every present weekday value is a plain number, else 'text'.
 
@@ -37,7 +65,9 @@ def weekday_mode(raw: DataFrame, column: str = "dayofweek") -> str:
     numeric.  It costs one scan of one column, which stops at the first
     value that is not a number.
     """
-    has_text = raw.select(column).where(~C.is_numeric_text(F.col(column))).limit(1).count() > 0
+    days = computed_once(spread(raw.select(column)), [], {"s": C.clean_text(F.col(column))})
+    text = F.col("s").isNotNull() & C.finite(C.number_value(F.col("s"))).isNull()
+    has_text = days.where(text).limit(1).count() > 0
     return TEXT if has_text else NUMERIC
 
 
@@ -69,27 +99,62 @@ def classify_export(
 
     reject_reason is 'location' when the pickup point does not parse and
     'status' when the outcome is not an unmet-demand code.
+
+    The work is staged in three steps (strip, parse, type) so each raw value
+    is stripped and matched once per row.
     """
     require_columns(raw)
     mode = resolve_day_mode(raw, day_mode)
-    lat, lng = C.split_location(F.col("Location"), lng_prefixes)
-    status = C.status_code(F.col("item_status"))
-    return raw.select(
+    raw = spread(raw)
+    pat = C.location_pattern(lng_prefixes)
+    passthrough = [*keep, "raw_location", "raw_status", "status", "airport_tag"]
+    stripped = computed_once(
+        raw,
+        [*keep, F.col("Location").alias("raw_location"), F.col("item_status").alias("raw_status")],
+        {
+            "_loc": C.clean_text(F.col("Location")),
+            "_count": C.clean_text(F.col("TotalBookings")),
+            "_hour": C.clean_text(F.col("bookinghour")),
+            "_day": C.clean_text(F.col("dayofweek")),
+            "status": C.status_code(F.col("item_status")),
+            "airport_tag": airport_tag_column(raw),
+        },
+    )
+    day = C.number_value(F.col("_day")) if mode == NUMERIC else F.col("_day")
+    parsed = computed_once(
+        stripped,
+        passthrough,
+        {
+            "_lat": F.regexp_extract("_loc", pat, 1),
+            "_lng": F.regexp_extract("_loc", pat, 2),
+            "_count": C.number_value(F.col("_count")),
+            "_hour": C.number_value(F.col("_hour")),
+            "_day": day,
+        },
+    )
+    day_name = C.weekday_name(C.finite(F.col("_day"))) if mode == NUMERIC else C.capitalised(F.col("_day"))
+    typed = parsed.select(
+        *passthrough,
+        F.nullif(F.col("_lat"), F.lit("")).try_cast("double").alias("lat"),
+        F.nullif(F.col("_lng"), F.lit("")).try_cast("double").alias("lng"),
+        C.truncated(C.finite(F.col("_count")), 1).alias("total_bookings"),
+        C.truncated(C.finite(F.col("_hour")), 0).alias("booking_hour"),
+        day_name.alias("day_name"),
+    )
+    return typed.select(
         *keep,
-        lat.alias("lat"),
-        lng.alias("lng"),
-        C.whole_number(F.col("TotalBookings"), 1).alias("total_bookings"),
-        C.whole_number(F.col("bookinghour"), 0).alias("booking_hour"),
-        day_name_column(F.col("dayofweek"), mode).alias("day_name"),
-        status.alias("status"),
-        airport_tag_column(raw).alias("airport_tag"),
-        F.col("Location").alias("raw_location"),
-        F.col("item_status").alias("raw_status"),
-    ).withColumn(
-        "reject_reason",
-        F.when(F.col("lat").isNull() | F.col("lng").isNull(), F.lit("location")).when(
-            ~C.is_unmet(F.col("status")), F.lit("status")
-        ),
+        "lat",
+        "lng",
+        "total_bookings",
+        "booking_hour",
+        "day_name",
+        "status",
+        "airport_tag",
+        "raw_location",
+        "raw_status",
+        F.when(F.col("lat").isNull() | F.col("lng").isNull(), F.lit("location"))
+        .when(~C.is_unmet(F.col("status")), F.lit("status"))
+        .alias("reject_reason"),
     )
 
 

@@ -203,8 +203,14 @@ NO_MATCH_DAYS = ("Funday",)
 
 
 def kpis_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures for a filter that matches nothing (a weekday that does not exist)."""
-    return A.kpis(filter_bookings(cleaned(spark, data_dir), days=NO_MATCH_DAYS))
+    """Headline figures for a filter that matches nothing (a weekday that does not exist).
+
+    The refresh also builds the heat layer and the breakdown for the same
+    filter; both are empty tables that keep their columns.
+    """
+    from gapmap.plans.dashboard import refresh
+
+    return refresh(spark, raw_export(spark, data_dir), days=NO_MATCH_DAYS).kpis
 
 
 def breakdown_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,6 +295,11 @@ def cell_top_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_gap_per(filtered(spark, data_dir), "h3_cell", "density")
 
 
+def peak_hour_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occupied cell, the hour of day that loses the most bookings, to schedule supply per area."""
+    return A.peak_hour_per_cell(filtered(spark, data_dir))
+
+
 def distinct_locations_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return CELLS.distinct_points_per_cell(filtered(spark, data_dir))
 

@@ -142,10 +142,14 @@ def probe_drill_down_stream(
     """Answer each click with its cell's status breakdown, appending to `out`.
 
     A click logged twice is answered once: click ids already seen are kept
-    in the state store.  The file sink commits each batch exactly once.
+    in the state store.  The file sink commits each batch exactly once.  The
+    per-cell breakdown is settled once, so micro-batches read it instead of
+    recomputing the bookings behind it.
     """
     from gapmap.functions.h3 import hex_cell
+    from gapmap.plans.io import settled
 
+    cell_breakdown = settled(cell_breakdown)
     located = probes.dropDuplicates(["probe_id"]).select(
         "probe_id", hex_cell(F.col("lat"), F.col("lng")).alias("h3_cell")
     )

@@ -144,3 +144,13 @@ def test_hotspot_regions_match_graph_search(spark):
     assert got.region_id.to_dict() == want
     sizes = {r: sum(1 for v in want.values() if v == r) for r in set(want.values())}
     assert {c: got.region_cells[c] for c in hot} == {c: sizes[want[c]] for c in hot}
+
+
+def test_peak_hour_per_cell(view):
+    pdf = view.toPandas()
+    got = A.peak_hour_per_cell(view).toPandas().set_index("h3_cell")
+    assert set(got.index) == set(pdf.h3_cell)
+    for cell, g in pdf.groupby("h3_cell"):
+        per = g.groupby("booking_hour").total_bookings.sum()
+        best = min(per.index, key=lambda h: (-per[h], h))
+        assert (got.peak_hour[cell], got.peak_bookings[cell], got.cell_bookings[cell]) == (best, per[best], per.sum())

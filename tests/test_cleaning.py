@@ -143,3 +143,13 @@ def test_missing_required_column_is_refused(spark):
     df = spark.createDataFrame([(1, "3.1101.1")], "row_id bigint, Location string")
     with pytest.raises(ExportSchemaError):
         CL.clean_bookings(df)
+
+
+def test_refresh_with_no_matching_rows(spark, raw):
+    from gapmap.operators.cells import HEAT_LAYER_COLUMNS
+    from gapmap.plans.dashboard import refresh
+
+    view = refresh(spark, raw, days=("Funday",))
+    assert tuple(view.kpis.first()) == (0, "0", C.NO_VALUE, C.NO_VALUE)
+    assert view.heat_layer.count() == 0 and tuple(view.heat_layer.columns) == HEAT_LAYER_COLUMNS
+    assert view.breakdown.count() == 0 and view.breakdown.columns == ["status_label", "bookings", "locations", "share_pct"]
