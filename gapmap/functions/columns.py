@@ -114,12 +114,6 @@ def whole_number(c: Column, default: int) -> Column:
     return truncated(plain_number(c), default)
 
 
-def is_numeric_text(c: Column) -> Column:
-    """True when the value is missing or a plain number."""
-    s = clean_text(c)
-    return s.isNull() | plain_number(c).isNotNull()
-
-
 def weekday_name(d: Column) -> Column:
     """Name of an ISO weekday number (a finite double); other numbers give Monday."""
     n = F.when((d >= 1) & (d < 8), d.cast("int"))
