@@ -2,9 +2,10 @@
 
 Every job reads its source as a file stream, records progress in a
 checkpoint folder and can be stopped and restarted at any point: a restart
-resumes after the last committed micro-batch, and each micro-batch writes to
-a folder named after its batch id, so a batch replayed after a failure
-replaces its own output instead of adding to it.
+resumes after the last committed micro-batch.  Each micro-batch writes a
+folder named after its batch id and attempt; a batch replayed after a
+failure is skipped when an earlier attempt completed, and readers take only
+completed folders, so nothing is written twice and nothing is deleted.
 
 Aggregating jobs keep their running totals in the streaming state store
 with no watermark, because late export files must still count; the state is
@@ -16,6 +17,7 @@ of the latest committed batch.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +46,27 @@ def file_stream(
     return reader.parquet(source)
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id}")
+def _completed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> folder of its completed attempt (one with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    done = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            batch_id = int(name.split("=", 1)[1].split("-", 1)[0])
+            done.setdefault(batch_id, status.getPath().toString())
+    return done
+
+
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's output unless an earlier attempt already completed it."""
+    if batch_id in _completed_batches(df.sparkSession, root):
+        return
+    df.write.parquet(os.path.join(root, f"batch={batch_id}-{uuid.uuid4().hex[:8]}"))
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -71,20 +92,14 @@ def ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_export(batch, day_mode=day_mode, keep=INGEST_KEEP).persist()
-        kept_rows(classified, keep=INGEST_KEEP).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
-        rejected_rows(classified).write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        _write_batch(kept_rows(classified, keep=INGEST_KEEP), table, batch_id)
+        _write_batch(rejected_rows(classified), quarantine, batch_id)
         classified.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def _latest_batch(spark: SparkSession, root: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path) if s.getPath().getName().startswith("batch=")]
-    return spark.read.parquet(_batch_folder(root, max(ids)))
 
 
 def _clean_filtered(stream: DataFrame, day_mode: str) -> DataFrame:
@@ -94,7 +109,7 @@ def _clean_filtered(stream: DataFrame, day_mode: str) -> DataFrame:
 
 def _complete_totals(agg: DataFrame, out: str, checkpoint: str, finish, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        _write_batch(finish(batch), out, batch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -161,10 +176,14 @@ def probe_drill_down_stream(
 
 
 def latest_answer(spark: SparkSession, out: str) -> DataFrame:
-    """The answer written by the latest committed batch of an aggregating job."""
-    return _latest_batch(spark, out)
+    """The answer written by the latest completed batch of an aggregating job."""
+    done = _completed_batches(spark, out)
+    return spark.read.parquet(done[max(done)])
 
 
-def appended_output(spark: SparkSession, out: str) -> DataFrame:
-    """Every row appended by a batch-folder job (ingest) so far."""
-    return spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*")).drop("batch")
+def appended_output(spark: SparkSession, out: str, schema=None) -> DataFrame:
+    """Every row appended by a batch-folder job (ingest) so far, one completed attempt per batch."""
+    done = _completed_batches(spark, out)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*[done[b] for b in sorted(done)])
