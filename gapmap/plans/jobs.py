@@ -300,6 +300,11 @@ def peak_hour_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.peak_hour_per_cell(filtered(spark, data_dir))
 
 
+def day_hour_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each weekday and hour, the three cells losing the most bookings, for time-aware dispatch."""
+    return CELLS.top_cells_per_slot(filtered(spark, data_dir))
+
+
 def distinct_locations_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return CELLS.distinct_points_per_cell(filtered(spark, data_dir))
 

@@ -154,3 +154,15 @@ def test_peak_hour_per_cell(view):
         per = g.groupby("booking_hour").total_bookings.sum()
         best = min(per.index, key=lambda h: (-per[h], h))
         assert (got.peak_hour[cell], got.peak_bookings[cell], got.cell_bookings[cell]) == (best, per[best], per.sum())
+
+
+def test_top_cells_per_slot(view):
+    pdf = view.toPandas()
+    got = CELLS.top_cells_per_slot(view).toPandas()
+    for (day, hour), g in pdf.groupby(["day_name", "booking_hour"]):
+        per = g.groupby("h3_cell").total_bookings.sum()
+        order = sorted(per.index, key=lambda c: (-per[c], c))[:3]
+        mine = got[(got.day_name == day) & (got.booking_hour == hour)].sort_values("rank")
+        assert list(mine.h3_cell) == order
+        assert list(mine["rank"]) == list(range(1, len(order) + 1))
+        assert (mine.slot_bookings == per.sum()).all()
