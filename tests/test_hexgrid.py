@@ -99,3 +99,18 @@ def test_null_and_invalid_points():
     out = H.latlng_to_cell(np.array([np.nan, 3.0]), np.array([101.0, np.nan]), 6)
     assert list(out) == [0, 0]
     assert H.cell_to_latlng(0) is None
+
+
+def test_pentagon_outlines_at_class_two():
+    for base in sorted(H.PENTAGONS):
+        h = (1 << 59) | (6 << 52) | (base << 45) | ((1 << 45) - 1)
+        for r in range(6):
+            h &= ~(7 << ((14 - r) * 3))
+        centre, boundary = H.cell_to_latlng(h), H.cell_to_boundary(h)
+        assert len(boundary) == 5
+        dists = [_great_circle(centre, v) for v in boundary]
+        assert max(dists) - min(dists) < 1e-6
+        for v in boundary:
+            mid = ((centre[0] * 3 + v[0]) / 4, (centre[1] * 3 + v[1]) / 4)
+            assert H.latlng_to_cell(np.array([mid[0]]), np.array([mid[1]]), 6)[0] == h
+        assert len(H.cell_neighbors(h)) == 5
