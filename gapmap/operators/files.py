@@ -69,3 +69,17 @@ def export_file_audit(raw: DataFrame, day_mode: str = NUMERIC) -> DataFrame:
             "bookings_kept"
         ),
     )
+
+
+def late_file_impact(raw: DataFrame, day_mode: str = NUMERIC) -> DataFrame:
+    """Per late export file: its delay and the unmet bookings it adds after its hour was published.
+
+    A file is late when it was written more than an hour after the hour it
+    covers; its kept lines change figures that an hourly dashboard already
+    showed.
+    """
+    late = late_file_report([raw]).where(F.col("is_late"))
+    audit = export_file_audit(raw, day_mode).select("export_file", "rows_kept", "bookings_kept")
+    return late.join(audit, "export_file").select(
+        "export_file", "slot", "exported_at", "delay_minutes", "rows_kept", "bookings_kept"
+    )

@@ -366,6 +366,11 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return FILES.late_file_report(raws)
 
 
+def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmet bookings carried by export files written more than an hour after the hour they cover."""
+    return FILES.late_file_impact(raw_export(spark, data_dir))
+
+
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return FILES.export_file_audit(raw_export(spark, data_dir))
 

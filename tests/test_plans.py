@@ -30,3 +30,14 @@ def test_no_cross_or_nested_loop_joins(spark, small_dir):
     for job in (jobs.status_breakdown, jobs.breakdown_by_request, jobs.cell_density_by_request, jobs.drill_down):
         plan = _plan(job(spark, small_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_cleaning_rules_run_above_the_spread(spark, small_dir):
+    plan = _plan(jobs.filtered(spark, small_dir))
+    lines = plan.splitlines()
+    generate = next(i for i, l in enumerate(lines) if "Generate" in l)
+    exchange = next(i for i, l in enumerate(lines) if "Exchange" in l)
+    # the plan prints parents first: the row generator sits above the spread
+    assert generate < exchange
+    below = "\n".join(lines[exchange:])
+    assert "regexp_extract" not in below and "RLIKE" not in below

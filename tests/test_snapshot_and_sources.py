@@ -112,3 +112,14 @@ def test_late_file_slots(spark):
     assert got["demand_legacy_20260105_07_corr.csv"]["delay_minutes"] == 3 * 24 * 60
     assert got["notes.txt"]["slot"] is None and got["notes.txt"]["is_late"] is None
     assert got["demand_20261340_07.csv"]["slot"] is None
+
+
+def test_late_file_impact(spark, small_dir):
+    raw = raw_export(spark, small_dir)
+    got = FILES.late_file_impact(raw).toPandas().set_index("export_file")
+    report = FILES.late_file_report([raw]).toPandas().set_index("export_file")
+    audit = FILES.export_file_audit(raw).toPandas().set_index("export_file")
+    late = report[report.is_late.fillna(False).astype(bool)].index
+    assert set(got.index) == set(late)
+    for f in late:
+        assert got.bookings_kept[f] == audit.bookings_kept[f] and got.delay_minutes[f] == report.delay_minutes[f]
