@@ -153,3 +153,15 @@ def test_refresh_with_no_matching_rows(spark, raw):
     assert tuple(view.kpis.first()) == (0, "0", C.NO_VALUE, C.NO_VALUE)
     assert view.heat_layer.count() == 0 and tuple(view.heat_layer.columns) == HEAT_LAYER_COLUMNS
     assert view.breakdown.count() == 0 and view.breakdown.columns == ["status_label", "bookings", "locations", "share_pct"]
+
+
+def test_weekday_decision_follows_the_input(spark, tmp_path):
+    # made-up exports: the same path rewritten with a text weekday must be decided again
+    schema = "row_id bigint, dayofweek string"
+    path = str(tmp_path / "export")
+    spark.createDataFrame([(1, "1"), (2, "7")], schema).write.parquet(path)
+    assert CL.weekday_mode(spark.read.parquet(path)) == CL.NUMERIC
+    assert CL.weekday_mode(spark.read.parquet(path)) == CL.NUMERIC
+    spark.createDataFrame([(3, "monday")], schema).write.mode("append").parquet(path)
+    assert CL.weekday_mode(spark.read.parquet(path)) == CL.TEXT
+    assert CL.weekday_mode(spark.read.parquet(path).where("row_id < 3")) == CL.NUMERIC
