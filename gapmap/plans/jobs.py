@@ -383,4 +383,3 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from gapmap.plans.dashboard import refresh
 
     return refresh(spark, raw_export(spark, data_dir)).breakdown
-

@@ -100,8 +100,6 @@ def ingest(
     return _run(writer, available_now)
 
 
-
-
 def _clean_filtered(stream: DataFrame, day_mode: str) -> DataFrame:
     classified = classify_export(stream, day_mode=day_mode, keep=("row_id",))
     return kept_rows(classified).where(filter_condition())
