@@ -3,9 +3,11 @@
 Hot cells are linked to the hot cells they share an edge with, and each
 connected group is labelled by its smallest cell id.  Labels spread by
 repeated joins over the link table, each round taking the smallest label
-seen among a cell and its neighbours, until no label changes.  Every round's
-labels are checkpointed to the shared checkpoint folder, which keeps the plan
-short and lets a lost executor recompute one round rather than all of them.
+seen among a cell and its neighbours and then the label of that label
+(pointer jumping, which stays inside the group and roughly halves the
+remaining distance), until no label changes.  Every round's labels are
+checkpointed to the shared checkpoint folder, which keeps the plan short and
+lets a lost executor recompute one round rather than all of them.
 """
 
 from __future__ import annotations
@@ -36,8 +38,12 @@ def connected_labels(cells: DataFrame, links: DataFrame) -> DataFrame:
         offered = links.join(labels.withColumnRenamed("h3_cell", "src"), "src").select(
             F.col("dst").alias("h3_cell"), "region_id"
         )
+        relaxed = labels.unionByName(offered).groupBy("h3_cell").agg(F.min("region_id").alias("region_id"))
+        hop = relaxed.select(F.col("h3_cell").alias("region_id"), F.col("region_id").alias("next_id"))
         updated = (
-            labels.unionByName(offered).groupBy("h3_cell").agg(F.min("region_id").alias("region_id")).checkpoint()
+            relaxed.join(hop, "region_id", "left")
+            .select("h3_cell", F.least(F.col("region_id"), F.coalesce(F.col("next_id"), F.col("region_id"))).alias("region_id"))
+            .checkpoint()
         )
         changed = (
             updated.join(labels.withColumnRenamed("region_id", "old"), "h3_cell")

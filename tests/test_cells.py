@@ -166,3 +166,18 @@ def test_top_cells_per_slot(view):
         assert list(mine.h3_cell) == order
         assert list(mine["rank"]) == list(range(1, len(order) + 1))
         assert (mine.slot_bookings == per.sum()).all()
+
+
+def test_regions_along_a_long_chain(spark):
+    # made-up densities along a straight line of adjacent hot cells, so labels must travel far
+    start = int(hexgrid.latlng_to_cell(np.array([3.0]), np.array([101.0]), 6)[0])
+    chain = [start]
+    while len(chain) < 25:
+        nxt = [n for n in hexgrid.cell_neighbors(chain[-1]) if n not in chain and all(
+            n not in hexgrid.cell_neighbors(c) for c in chain[:-1])]
+        chain.append(max(nxt))
+    df = spark.createDataFrame([(format(c, "x"), 100) for c in chain], "h3_cell string, density bigint")
+    got = REG.hotspot_regions(CELLS.cell_style(df)).toPandas()
+    ids = {format(c, "x") for c in chain}
+    assert set(got.h3_cell) == ids
+    assert set(got.region_id) == {min(ids)} and set(got.region_cells) == {25} and set(got.region_bookings) == {2500}
