@@ -114,3 +114,24 @@ def test_pentagon_outlines_at_class_two():
             mid = ((centre[0] * 3 + v[0]) / 4, (centre[1] * 3 + v[1]) / 4)
             assert H.latlng_to_cell(np.array([mid[0]]), np.array([mid[1]]), 6)[0] == h
         assert len(H.cell_neighbors(h)) == 5
+
+
+def test_odd_resolution_sides_crossing_a_face_edge_get_a_vertex_on_it():
+    rng = np.random.default_rng(11)
+    lat = np.degrees(np.arcsin(rng.uniform(-1, 1, 4000)))
+    lng = rng.uniform(-180, 180, 4000)
+    crossings = 0
+    for c in {int(x) for x in H.latlng_to_cell(lat, lng, 3)}:
+        full, corners = H.cell_to_boundary(c), H.cell_to_boundary(c, with_crossings=False)
+        if full is None:
+            continue
+        assert [v for v in full if v in corners] == corners
+        for v in full:
+            if v in corners:
+                continue
+            crossings += 1
+            la, ln = math.radians(v[0]), math.radians(v[1])
+            p = np.array([math.cos(la) * math.cos(ln), math.cos(la) * math.sin(ln), math.sin(la)])
+            # a face edge lies in the plane that bisects the centres of its two faces
+            assert min(abs(p @ (H.FACE_CENTER_XYZ[f] - H.FACE_CENTER_XYZ[g])) for f, g in H.ADJACENT_QUADRANT) < 1e-8
+    assert crossings > 0
