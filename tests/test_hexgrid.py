@@ -135,3 +135,17 @@ def test_odd_resolution_sides_crossing_a_face_edge_get_a_vertex_on_it():
             # a face edge lies in the plane that bisects the centres of its two faces
             assert min(abs(p @ (H.FACE_CENTER_XYZ[f] - H.FACE_CENTER_XYZ[g])) for f, g in H.ADJACENT_QUADRANT) < 1e-8
     assert crossings > 0
+
+
+@pytest.mark.parametrize("res", [1, 3, 5])
+def test_odd_resolution_pentagons_cross_an_edge_on_every_side(res):
+    for base in sorted(H.PENTAGONS):
+        h = (1 << 59) | (res << 52) | (base << 45) | ((1 << 45) - 1)
+        for r in range(res):
+            h &= ~(7 << ((14 - r) * 3))
+        full, corners = H.cell_to_boundary(h), H.cell_to_boundary(h, with_crossings=False)
+        assert len(corners) == 5 and len(full) == 10
+        centre = H.cell_to_latlng(h)
+        for v in corners:
+            mid = ((centre[0] * 3 + v[0]) / 4, (centre[1] * 3 + v[1]) / 4)
+            assert H.latlng_to_cell(np.array([mid[0]]), np.array([mid[1]]), res)[0] == h
