@@ -123,3 +123,20 @@ def test_late_file_impact(spark, small_dir):
     assert set(got.index) == set(late)
     for f in late:
         assert got.bookings_kept[f] == audit.bookings_kept[f] and got.delay_minutes[f] == report.delay_minutes[f]
+
+
+def test_csv_field_with_pasted_json_note(spark, tmp_path):
+    # made-up export line whose location holds a pasted JSON note with commas, quotes and a line break
+    path = tmp_path / "demand_20260102_09.csv"
+    note = '{""pickup"":{""lat"":3.1344,""lng"":101.7529},""note"":""driver reassigned,\nagain""}'
+    path.write_text(
+        "row_id,export_file,exported_at,Location,TotalBookings,bookinghour,dayofweek,item_status,Airport_Tag\n"
+        f'7,f,2026-01-02 09:10:00,"{note}",2,9,5,NO_TAKER,No\n'
+        "8,f,2026-01-02 09:10:00,3.1344101.7529,2,9,5,NO_TAKER,No\n"
+    )
+    raw = SRC.read_export(spark, str(path)).withColumn("row_id", F.col("row_id").cast("bigint"))
+    rows = {r["row_id"]: r for r in raw.collect()}
+    assert rows[7]["Location"].startswith('{"pickup"') and "reassigned,\nagain" in rows[7]["Location"]
+    assert rows[7]["TotalBookings"] == "2"
+    assert [r["reason"] for r in CL.quarantine(raw).collect()] == ["location"]
+    assert [r["row_id"] for r in CL.clean_bookings(raw).collect()] == [8]
