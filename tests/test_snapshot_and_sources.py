@@ -140,3 +140,12 @@ def test_csv_field_with_pasted_json_note(spark, tmp_path):
     assert rows[7]["TotalBookings"] == "2"
     assert [r["reason"] for r in CL.quarantine(raw).collect()] == ["location"]
     assert [r["row_id"] for r in CL.clean_bookings(raw).collect()] == [8]
+
+
+def test_fallback_job_uses_the_second_folder(spark, small_dir, tmp_path):
+    from gapmap.plans import jobs
+
+    got = jobs.source_fallback_load(spark, str(tmp_path / "no-export-here"), fallback_dir=small_dir)
+    assert got.count() == jobs.cleaned(spark, small_dir).count()
+    with pytest.raises(SRC.ExportLoadError):
+        jobs.source_fallback_load(spark, str(tmp_path / "a"), fallback_dir=str(tmp_path / "b"))
