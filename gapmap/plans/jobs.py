@@ -30,14 +30,17 @@ EXPORT_NAMED = "demand_export_named"
 
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly booking export, every raw column as text."""
     return read_table(spark, data_dir, EXPORT)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly export cleaned: unmet-demand lines only, typed, with their H3 cell."""
     return CL.clean_bookings(raw_export(spark, data_dir))
 
 
 def filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's opening view of the cleaned export."""
     return default_filter(cleaned(spark, data_dir))
 
 
@@ -45,12 +48,14 @@ def filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's packed pickup text split into latitude and longitude (nulls when malformed)."""
     raw = raw_export(spark, data_dir)
     lat, lng = C.split_location(F.col("Location"))
     return raw.select("row_id", F.col("Location").alias("location"), lat.alias("lat"), lng.alias("lng"))
 
 
 def coerce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw booking count as an integer; 1 when it is not a plain number."""
     raw = raw_export(spark, data_dir)
     return raw.select(
         "row_id", F.col("TotalBookings").alias("raw"), C.whole_number(F.col("TotalBookings"), 1).alias("total_bookings")
@@ -58,6 +63,7 @@ def coerce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw booking hour as an integer; 0 when it is not a plain number, no range check."""
     raw = raw_export(spark, data_dir)
     return raw.select(
         "row_id", F.col("bookinghour").alias("raw"), C.whole_number(F.col("bookinghour"), 0).alias("booking_hour")
@@ -65,6 +71,7 @@ def coerce_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw weekday read as an ISO number; other numbers give Monday, text gives null."""
     raw = raw_export(spark, data_dir)
     return raw.select(
         "row_id", F.col("dayofweek").alias("raw"), C.weekday_from_number(F.col("dayofweek")).alias("day_name")
@@ -72,6 +79,7 @@ def weekday_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekday of the older export trimmed and capitalised, abbreviations and digits kept."""
     raw = read_table(spark, data_dir, EXPORT_NAMED)
     return raw.select(
         "row_id", F.col("dayofweek").alias("raw"), C.weekday_from_text(F.col("dayofweek")).alias("day_name")
@@ -95,6 +103,7 @@ def weekday_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trimmed outcome code and whether it counts as unmet demand (case-sensitive)."""
     raw = raw_export(spark, data_dir)
     status = C.status_code(F.col("item_status"))
     return raw.select(
@@ -103,6 +112,7 @@ def normalise_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_tag_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport flag of every line of both exports; 'No' where an export has no such column."""
     parts = []
     for name in (EXPORT, EXPORT_NAMED):
         raw = read_table(spark, data_dir, name)
@@ -111,10 +121,12 @@ def airport_tag_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with the missing-value words as nulls."""
     return SRC.scan_with_nulls(raw_export(spark, data_dir))
 
 
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which column fills each required or optional role in each export."""
     exports = {name: read_table(spark, data_dir, name) for name in (EXPORT, EXPORT_NAMED)}
     return SRC.schema_report(spark, exports)
 
@@ -177,6 +189,7 @@ def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening view: the four statuses, the seven day names, hours 0-23, every airport flag."""
     return filtered(spark, data_dir)
 
 
@@ -192,10 +205,12 @@ def filter_bookings_example(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings, lines and share per failure status in the opening view, largest first."""
     return A.status_breakdown(filtered(spark, data_dir))
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline total, its label and the failure status losing the most bookings."""
     return A.kpis(filtered(spark, data_dir))
 
 
@@ -214,22 +229,27 @@ def kpis_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breakdown_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status breakdown within each weekday."""
     return A.status_breakdown(filtered(spark, data_dir), by=("day_name",))
 
 
 def breakdown_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status breakdown within each hour of the day."""
     return A.status_breakdown(filtered(spark, data_dir), by=("booking_hour",))
 
 
 def top_gap_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure status losing the most bookings in each hour, to schedule supply by hour."""
     return A.top_gap_per(filtered(spark, data_dir), "booking_hour", "hour_bookings").drop("color")
 
 
 def hour_day_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmet bookings per weekday (rows) and hour (columns h00..h23) for a time heatmap."""
     return A.hour_day_matrix(filtered(spark, data_dir))
 
 
 def airport_mode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals under airport modes All, Yes and No (case-sensitive flags make Yes + No < All)."""
     return A.airport_mode_totals(filtered(spark, data_dir))
 
 
@@ -242,6 +262,7 @@ def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels and colours for every outcome code in the export."""
     raw = raw_export(spark, data_dir)
     status = C.status_code(F.col("item_status"))
     counts = raw.select(status.alias("status")).where(F.col("status").isNotNull()).groupBy("status").count()
@@ -267,31 +288,38 @@ def hex_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed bookings and lines per occupied H3 cell of the opening view."""
     return CELLS.cell_density(filtered(spark, data_dir))
 
 
 def cell_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell: density scaled to the busiest cell, colour, opacity and label."""
     return CELLS.cell_style(CELLS.cell_density(filtered(spark, data_dir)))
 
 
 def hex_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre and outline of every occupied cell."""
     return CELLS.hex_geometry(CELLS.cell_density(filtered(spark, data_dir)).select("h3_cell"))
 
 
 def heat_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete map layer of the opening view."""
     return CELLS.heat_layer(filtered(spark, data_dir))
 
 
 def landmark_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landmark with the unmet bookings of the cell it stands in."""
     density = CELLS.cell_density(filtered(spark, data_dir))
     return CELLS.landmark_layer(read_table(spark, data_dir, "landmarks"), density)
 
 
 def hottest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cells losing the most bookings, ranked, with their share."""
     return CELLS.hottest_cells(CELLS.cell_density(filtered(spark, data_dir)))
 
 
 def cell_top_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell, the failure status losing the most bookings there, to colour the map by cause."""
     return A.top_gap_per(filtered(spark, data_dir), "h3_cell", "density")
 
 
@@ -306,23 +334,28 @@ def day_hour_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_locations_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and exact distinct pickup points per cell."""
     return CELLS.distinct_points_per_cell(filtered(spark, data_dir))
 
 
 def approx_distinct_locations_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and a HyperLogLog estimate of distinct pickup points per cell."""
     return CELLS.approx_distinct_points_per_cell(filtered(spark, data_dir))
 
 
 def approx_location_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of per-point unmet bookings, showing how concentrated demand is."""
     return CELLS.point_total_quantiles(filtered(spark, data_dir))
 
 
 def unmet_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell, the share of all booked demand that went unmet."""
     classified = CL.classify_export(raw_export(spark, data_dir), day_mode=CL.NUMERIC)
     return CELLS.unmet_rate_by_cell(classified)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of adjacent hot cells (scaled density at least 0.25) with size and bookings."""
     styled = CELLS.cell_style(CELLS.cell_density(filtered(spark, data_dir)))
     return REG.hotspot_regions(styled)
 
@@ -331,30 +364,37 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probe_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct map click's cell and whether it holds any bookings of the opening view."""
     return DD.probe_cells(read_table(spark, data_dir, "map_probes"), filtered(spark, data_dir))
 
 
 def cell_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status breakdown inside every occupied cell, shares of the cell total."""
     return DD.cell_status_breakdown(filtered(spark, data_dir))
 
 
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each click in an occupied cell, that cell's status breakdown."""
     return DD.drill_down(read_table(spark, data_dir, "map_probes"), filtered(spark, data_dir))
 
 
 def breakdown_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status breakdown of every submitted filter, in one batch."""
     return REQ.breakdown_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir))
 
 
 def kpis_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of every submitted filter, in one batch."""
     return REQ.kpis_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir))
 
 
 def cell_density_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-cell density, scaled value and colour of every submitted filter, in one batch."""
     return REQ.cell_density_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir))
 
 
 def drill_down_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request with a map point, its cell's breakdown, or the whole filtered breakdown."""
     return REQ.drill_down_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir))
 
 
@@ -362,6 +402,7 @@ def drill_down_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: the hour it covers, when it was written, its delay and whether it is late."""
     raws = [read_table(spark, data_dir, name) for name in (EXPORT, EXPORT_NAMED)]
     return FILES.late_file_report(raws)
 
@@ -372,6 +413,7 @@ def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines read, repeated, kept and rejected by reason, and bookings kept."""
     return FILES.export_file_audit(raw_export(spark, data_dir))
 
 
