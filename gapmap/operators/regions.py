@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmap.functions.h3 import hex_neighbors
-from gapmap.plans.io import shared_root
+from gapmap.storage import shared_root
 
 HOT_NORM = 0.25
 MAX_ROUNDS = 10_000

@@ -22,7 +22,7 @@ from gapmap.operators import files as FILES
 from gapmap.operators import regions as REG
 from gapmap.operators import requests as REQ
 from gapmap.operators.filtering import default_filter, filter_bookings
-from gapmap.plans.io import read_table, run_folder, write_and_reload
+from gapmap.storage import read_table, run_folder, write_and_reload
 from gapmap.sources import export as SRC
 
 EXPORT = "demand_export"
@@ -161,7 +161,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_fallback_load(spark: SparkSession, data_dir: str, fallback_dir: str | None = None) -> DataFrame:
     """Clean the export from the first readable of the data folder and a fallback folder."""
-    from gapmap.plans.io import table_path
+    from gapmap.storage import table_path
 
     locations = [table_path(data_dir, EXPORT)]
     if fallback_dir:

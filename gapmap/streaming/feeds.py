@@ -160,7 +160,7 @@ def probe_drill_down_stream(
     recomputing the bookings behind it.
     """
     from gapmap.functions.h3 import hex_cell
-    from gapmap.plans.io import settled
+    from gapmap.storage import settled
 
     cell_breakdown = settled(cell_breakdown)
     located = probes.dropDuplicates(["probe_id"]).select(
