@@ -23,8 +23,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-#: Words kept with their encodings in each Python worker, before the store starts afresh.
-WORD_STORE = 500_000
+#: Words and chunks kept with their encodings in each Python worker, before a store starts afresh.
+STORE = 500_000
 
 #: How byte-level tokenizers split text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,66 +101,82 @@ class TokenAutomaton:
         self.state, self.column = state.tolist(), column.tolist()
         added = set(self.added.values())
         self.tokens = {label: i for i, label in self.labels.items() if i not in added and self.state[i] >= 0}
-        sizes: dict[bytes, set[int]] = {}
-        for label in self.tokens:
-            if len(label) > 2:
-                sizes.setdefault(label[:3], {1, 2}).add(len(label))
-        self.sizes = {head: tuple(sorted(of, reverse=True)) for head, of in sizes.items()}
+        # beginnings of tokens that are no tokens themselves are marked -1, so that a search knows when to stop
+        starts = {label[:k] for label in self.tokens for k in range(1, len(label))}
+        self.tree = dict.fromkeys(starts, -1) | self.tokens
 
     def encode_word(self, word: bytes) -> list[int]:
         """The tokens of the one path that spells the word; longer tokens are tried first."""
-        tokens, columns, sizes = self.tokens, self.column, self.sizes
+        tree, columns = self.tree, self.column
         path: list[int] = []
         ends: list[int] = []
         dead: set[tuple[int, int]] = set()
         at, row = 0, None
         while at < len(word):
-            for size in sizes.get(word[at : at + 3], (2, 1)):
-                token = tokens.get(word[at : at + size])
-                if token is None or dead and (min(at + size, len(word)), token) in dead:
+            best = -1
+            for end in range(at + 1, len(word) + 1):
+                token = tree.get(word[at:end])
+                if token is None:
+                    break
+                if token < 0 or dead and (end, token) in dead:
                     continue
                 column = columns[token]
                 if row is None or row[column >> 3] >> (column & 7) & 1:
-                    path.append(token)
-                    at = min(at + size, len(word))
-                    ends.append(at)
-                    break
+                    best, reach = token, end
+            if best >= 0:
+                path.append(best)
+                ends.append(reach)
             else:
                 dead.add((ends.pop(), path.pop()))
-                at = ends[-1] if ends else 0
+            at = ends[-1] if ends else 0
             row = self.table[self.state[path[-1]]] if path else None
         return path
 
 
 class Encoder:
-    """Encodes whole texts, remembering the words it has met."""
+    """Encodes whole texts, remembering the words and the chunks between spaces it has met."""
 
     def __init__(self, automaton: TokenAutomaton) -> None:
         self.automaton = automaton
+        self.labels = [automaton.labels.get(i, b"") for i in range(max(automaton.labels) + 1)]
         self.pattern = regex.compile(WORD_PATTERN)
         contents = sorted(automaton.added, key=len, reverse=True)
         self.added = regex.compile("(" + "|".join(map(regex.escape, contents)) + ")") if contents else None
-        self.store: dict[str, bytes] = {}
-
-    def _words(self, text: str) -> list[str]:
-        if self.added is None or not any(content in text for content in self.automaton.added):
-            return self.pattern.findall(text)
-        parts = self.added.split(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.pattern.findall(part))]
-
-    def _encode_word(self, word: str) -> bytes:
-        added = self.automaton.added.get(word)
-        ids = [added] if added is not None else self.automaton.encode_word(word.encode())
-        return array("i", ids).tobytes()
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as consecutive 32-bit integers."""
-        words = self._words(text)
-        if len(self.store) > WORD_STORE:
-            self.store.clear()
-        for word in set(words).difference(self.store):
-            self.store[word] = self._encode_word(word)
-        return b"".join(map(self.store.__getitem__, words))
+        if any(content in text for content in self.automaton.added):
+            parts = self.added.split(text)
+            return b"".join(array("i", [self.automaton.added[p]]).tobytes() if i % 2 else self._encode(p) for i, p in enumerate(parts))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
+        """A single space always begins a word, so the chunks after single spaces can be encoded alone."""
+        first, *chunks = text.split(" ")
+        if len(self.chunks) > STORE:
+            self.chunks.clear()
+        for chunk in [c for c in chunks if c not in self.chunks]:
+            if not chunk or chunk[0].isspace() or chunk[-1].isspace():
+                return self._encode_words(text)
+            self.chunks[chunk] = self._encode_words(" " + chunk)
+        if first[-1:].isspace():
+            return self._encode_words(text)
+        return self._encode_words(first) + b"".join(map(self.chunks.__getitem__, chunks))
+
+    def _encode_words(self, text: str) -> bytes:
+        words = self.pattern.findall(text)
+        if len(self.words) > STORE:
+            self.words.clear()
+        for word in words:
+            if word not in self.words:
+                self.words[word] = array("i", self.automaton.encode_word(word.encode())).tobytes()
+        return b"".join(map(self.words.__getitem__, words))
+
+    def decode(self, ids: list[int]) -> str:
+        """Joins what the tokens spell; bytes that are no valid UTF-8 become replacement characters."""
+        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def load_automaton(spark: SparkSession, tokenizer_file: str):
@@ -191,14 +207,12 @@ def encode_text(text: Column, automaton) -> Column:
 
 
 def decode_ids(ids: Column, automaton) -> Column:
-    """The text that token ids spell, added tokens included; null ids give an empty text.
-
-    Bytes that are no valid UTF-8 become replacement characters.
-    """
+    """The text that token ids spell, added tokens included; null ids give an empty text."""
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        labels = automaton.value.automaton.labels
-        return pa.array([b"".join(map(labels.__getitem__, r.values.to_pylist() if r.is_valid else ())).decode("utf-8", "replace") for r in rows], pa.string())
+        values, bounds = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+        texts = (automaton.value.decode(values[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:]))
+        return pa.array(texts, pa.string())
 
     return decode(ids)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmap.llm import bpe, decontamination, quality, token_files, toxicity, urls
+from gapmap.llm import bpe, decontamination, near_duplicates, quality, token_files, toxicity, urls, vectors
 from gapmap.storage import read_table, run_folder
 
 #: Which web hosts and sections are taken into the corpus.
@@ -107,3 +107,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _remainder(3) == 1
     model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out), "toxic")
     return _judged(docs, toxicity.toxicity_score(F.col("text"), model), held_out)
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding how many others of its label are nearly the same, its group, and whether it is the
+    one to keep."""
+    return vectors.link_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its group of near copies (85 % of three-word shingles in common) and whether it is
+    the one to keep."""
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.85)

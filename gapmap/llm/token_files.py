@@ -8,17 +8,23 @@ row groups that lack the documents it wants.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 #: Chunks of text kept with their ids in each task, before the store starts afresh.
-CHUNK_STORE = 400_000
+CHUNK_STORE = 500_000
+
+#: Texts encoded at a time, which bounds the memory of a task.
+TEXTS_AT_ONCE = 256
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -35,10 +41,13 @@ SCHEMA = "doc_id long, token_ids array<int>, n_tokens int, block int, block_offs
 class ChunkEncoder:
     """Encodes texts with the tokenizers library, each distinct chunk between spaces once.
 
-    Right for tokenizers whose words never contain a space or a line break, so that the chunks' ids
-    in a row are those of the text.
+    Right for tokenizers that read lower case and whose words never contain a space or a line break, nor
+    marks after letters or digits, so that the ids of the pieces in a row are those of the text.
     """
 
+    #: Marks that end a chunk and are encoded apart from the letters or digits before them.
+    MARKS = "!#$%&*,.:;?|"
+
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
@@ -47,15 +56,24 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.store: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as consecutive 32-bit integers."""
-        chunks = text.replace("\n", " ").split(" ")
+    def _split(self, chunk: str) -> tuple[str, str]:
+        stem = chunk.rstrip(self.MARKS)
+        if not normalize("NFC", stem).lower()[-1:].isalnum():  # a combining mark would join the marks
+            return chunk, ""
+        return stem.lower() if stem.isascii() and stem.isalpha() else stem, chunk[len(stem) :]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Per text its ids as consecutive 32-bit integers."""
         if len(self.store) > CHUNK_STORE:
             self.store.clear()
-        if new := list(set(chunks).difference(self.store)):
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.store.update((chunk, np.array(e.ids, dtype=np.int32).tobytes()) for chunk, e in zip(new, encoded))
-        return b"".join(map(self.store.__getitem__, chunks))
+        self.store[""] = b""
+        chunks = [text.replace("\n", " ").split(" ") for text in texts]
+        split = {c: self._split(c) for of in chunks for c in of if c not in self.store}
+        new = list({piece for pieces in split.values() for piece in pieces if piece not in self.store})
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
+        self.store.update((piece, array("i", e.ids).tobytes()) for piece, e in zip(new, encoded))
+        self.store.update((c, self.store[stem] + self.store[marks]) for c, (stem, marks) in split.items())
+        return [b"".join(map(self.store.__getitem__, of)) for of in chunks]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -70,8 +88,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, block, written = ChunkEncoder(definition), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            rows = [encoder.encode(t.as_py() or "") + end for t in batch.column(1)]
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+            rows = [ids + end for ids in encoder.encode([text or "" for text in batch.column(1).to_pylist()])]
             bounds = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)])
             ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
             columns = {
@@ -98,7 +116,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(begins, "block").select("doc_id", (F.col("begin") + F.col("block_offset")).alias("start"), "n_tokens", "token_ids")
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def ids_crc32(rows: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit integers."""
     bounds = rows.offsets.to_numpy()
