@@ -158,3 +158,13 @@ def find_benchmark_passages(text: Column, benchmark: DataFrame, window: int = 13
         patterns = Benchmark([r["name"] for r in rows], [r["text"] for r in rows], window)
         found = _search_turn(text, found, benchmark.sparkSession.sparkContext.broadcast(patterns))
     return found
+
+
+def words_hit(found: Column) -> Column:
+    """How many words lie inside the spans that `find_benchmark_passages` found."""
+    return F.aggregate(found["spans"], F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"] + 1)
+
+
+def is_contaminated(found: Column) -> Column:
+    """Whether benchmark passages make up a twentieth of a text's words or more."""
+    return (words_hit(found) > 0) & (20 * words_hit(found) >= found["n_words"])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmap.llm import bpe, decontamination, near_duplicates, quality, token_files, toxicity, urls, vectors
+from gapmap.llm import bpe, chats, decontamination, near_duplicates, pages, quality, token_files, toxicity, urls, vectors
 from gapmap.storage import read_table, run_folder
 
 #: Which web hosts and sections are taken into the corpus.
@@ -30,7 +30,7 @@ END_OF_DOCUMENT = 2
 ACCEPTED_SCORE = 0.7
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -39,7 +39,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows that the encoding is what the tokenizer's users expect and that it loses nothing.
     """
-    automaton = bpe.load_automaton(spark, _tokenizer("byte_bpe_50k.json"))
+    automaton = bpe.load_automaton(spark, tokenizer_file("byte_bpe_50k.json"))
     ids = bpe.encode_text(F.col("text"), automaton)
     encoded = read_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
     return encoded.select(
@@ -54,7 +54,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token files and returns, per document read back from them, where its ids
     start in the whole sequence, how many there are, and their checksum."""
     folder = run_folder(spark, "token-files")
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT)
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), token_files.ids_crc32("token_ids").alias("ids_crc32")
     )
@@ -71,14 +71,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     those are (as count and digest), and whether they make up a twentieth of the text or more."""
     found = decontamination.find_benchmark_passages(F.col("text"), read_table(spark, data_dir, "benchmark"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", found.alias("found"))
-    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"] + 1)
     return docs.select(
         "doc_id",
         F.col("found.n_words").alias("n_words"),
-        n_hit.alias("n_hit"),
+        decontamination.words_hit(F.col("found")).alias("n_hit"),
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
-    ).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+        decontamination.is_contaminated(F.col("found")).alias("contaminated"),
+    )
 
 
 def _remainder(divisor: int) -> Column:
@@ -119,3 +119,15 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its group of near copies (85 % of three-word shingles in common) and whether it is
     the one to keep."""
     return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.85)
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged conversations as training text, each once and in its longest version."""
+    return chats.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages_read = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    articles = pages.extract_articles(pages_read)
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -225,6 +225,18 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     return found.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_column)
 
 
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The rows of `docs` without near duplicates: of each group the row with the smallest id stays.
+
+    Rows with equal id and text count as one; texts without words all stay. `options` are those of
+    `find_near_duplicates`.
+    """
+    key = F.struct(F.col(f"`{id_column}`").alias("id"), F.xxhash64(f"`{text_column}`").alias("text"))
+    keyed = docs.withColumn("_copy", key)
+    kept = find_near_duplicates(keyed, id_column="_copy", text_column=text_column, **options).where("kept")
+    return keyed.join(kept.select("_copy"), "_copy", "left_semi").dropDuplicates(["_copy"]).drop("_copy")
+
+
 def _compare_blocks(members: DataFrame, similarity: float) -> DataFrame:
     """Promising pairs between the members of a bucket outside its main component and all others."""
     needed = _batches_needed(similarity)
