@@ -54,6 +54,7 @@ WHITE_SPACE = (
 
 def missing_to_null(c: Column) -> Column:
     """Null for the export's missing-value words, the value otherwise."""
+    c = c.cast("string")  # a Parquet export may hold typed columns
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
@@ -95,6 +96,11 @@ def number_value(s: Column) -> Column:
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
 
 
+def exact_value(s: Column) -> Column:
+    """Like `number_value`, but exact over the whole bigint range; null far beyond it."""
+    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("decimal(38,18)"))
+
+
 def finite(d: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
@@ -105,13 +111,13 @@ def plain_number(c: Column) -> Column:
 
 
 def truncated(d: Column, default: int) -> Column:
-    """A finite number truncated toward zero; `default` for null or out of range."""
+    """A number truncated toward zero; `default` for null or out of range."""
     return F.coalesce(d.try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
 def whole_number(c: Column, default: int) -> Column:
     """Plain numbers truncated toward zero; `default` for anything else."""
-    return truncated(plain_number(c), default)
+    return truncated(exact_value(clean_text(c)), default)
 
 
 def weekday_name(d: Column) -> Column:

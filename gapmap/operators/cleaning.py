@@ -58,43 +58,17 @@ def computed_once(df: DataFrame, passthrough: Sequence, exprs: dict) -> DataFram
     return df.select(*passthrough, F.inline(F.array(row)))
 
 
-_DECIDED_MODES: dict[tuple, str] = {}
-
-
-def _input_identity(raw: DataFrame) -> tuple | None:
-    """The plan and the length and modification time of every input file, or None without files."""
-    files = raw.inputFiles()
-    if not files:
-        return None
-    jvm = raw.sparkSession.sparkContext._jvm
-    conf = raw.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    stats = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        stats.append((f, st.getLen(), st.getModificationTime()))
-    return (raw.semanticHash(), tuple(stats))
-
-
 def weekday_mode(raw: DataFrame, column: str = "dayofweek") -> str:
     """'numeric' when every present weekday value is a plain number, else 'text'.
 
     Decided once for the whole column; an empty or all-missing column is
     numeric.  It costs one scan of one column, which stops at the first
-    value that is not a number.  The decision is remembered for the session
-    while the plan and its input files (length and modification time) stay
-    the same, so repeated jobs over one export scan it once.
+    value that is not a number; pass the mode to the cleaning functions
+    where the format is known.
     """
-    identity = _input_identity(raw)
-    key = None if identity is None else (identity, column)
-    if key is not None and key in _DECIDED_MODES:
-        return _DECIDED_MODES[key]
-    days = computed_once(spread(raw.select(column)), [], {"s": C.clean_text(F.col(column))})
+    days = computed_once(raw.select(column), [], {"s": C.clean_text(F.col(column))})
     text = F.col("s").isNotNull() & C.finite(C.number_value(F.col("s"))).isNull()
-    mode = TEXT if days.where(text).limit(1).count() > 0 else NUMERIC
-    if key is not None:
-        _DECIDED_MODES[key] = mode
-    return mode
+    return NUMERIC if days.where(text).isEmpty() else TEXT
 
 
 def resolve_day_mode(raw: DataFrame, day_mode: str) -> str:
@@ -153,8 +127,8 @@ def classify_export(
         {
             "_lat": F.regexp_extract("_loc", pat, 1),
             "_lng": F.regexp_extract("_loc", pat, 2),
-            "_count": C.number_value(F.col("_count")),
-            "_hour": C.number_value(F.col("_hour")),
+            "_count": C.exact_value(F.col("_count")),
+            "_hour": C.exact_value(F.col("_hour")),
             "_day": day,
         },
     )
@@ -163,8 +137,8 @@ def classify_export(
         *passthrough,
         F.nullif(F.col("_lat"), F.lit("")).try_cast("double").alias("lat"),
         F.nullif(F.col("_lng"), F.lit("")).try_cast("double").alias("lng"),
-        C.truncated(C.finite(F.col("_count")), 1).alias("total_bookings"),
-        C.truncated(C.finite(F.col("_hour")), 0).alias("booking_hour"),
+        C.truncated(F.col("_count"), 1).alias("total_bookings"),
+        C.truncated(F.col("_hour"), 0).alias("booking_hour"),
         day_name.alias("day_name"),
     )
     return typed.select(

@@ -19,7 +19,6 @@ from gapmap.functions.h3 import hex_neighbors
 from gapmap.storage import shared_root
 
 HOT_NORM = 0.25
-MAX_ROUNDS = 10_000
 
 
 def hot_links(hot: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def connected_labels(cells: DataFrame, links: DataFrame) -> DataFrame:
     shared_root(cells.sparkSession)
     labels = cells.select("h3_cell", F.col("h3_cell").alias("region_id")).checkpoint()
     links = links.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = links.join(labels.withColumnRenamed("h3_cell", "src"), "src").select(
             F.col("dst").alias("h3_cell"), "region_id"
         )
@@ -53,8 +52,7 @@ def connected_labels(cells: DataFrame, links: DataFrame) -> DataFrame:
         )
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def hotspot_regions(styled: DataFrame, hot_norm: float = HOT_NORM) -> DataFrame:

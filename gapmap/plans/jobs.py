@@ -9,6 +9,9 @@ return the written table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +25,9 @@ from gapmap.operators import files as FILES
 from gapmap.operators import regions as REG
 from gapmap.operators import requests as REQ
 from gapmap.operators.filtering import default_filter, filter_bookings
-from gapmap.storage import read_table, run_folder, write_and_reload
 from gapmap.sources import export as SRC
+from gapmap.sources.snapshot import CleanSnapshot, LineSnapshot
+from gapmap.storage import read_table, run_folder, shared_root, table_path, write_and_reload
 
 EXPORT = "demand_export"
 EXPORT_NAMED = "demand_export_named"
@@ -160,28 +164,42 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_fallback_load(spark: SparkSession, data_dir: str, fallback_dir: str | None = None) -> DataFrame:
-    """Clean the export from the first readable of the data folder and a fallback folder."""
-    from gapmap.storage import table_path
+    """Clean the export of the data folder, or of the fallback folder when it can't be read to its end."""
+    locations = [table_path(folder, EXPORT) for folder in (data_dir, fallback_dir) if folder]
+    return SRC.load_first_readable(
+        spark, locations, load=lambda raw: write_and_reload(CL.clean_bookings(raw), run_folder(spark, "loaded"))
+    )
 
-    locations = [table_path(data_dir, EXPORT)]
-    if fallback_dir:
-        locations.append(table_path(fallback_dir, EXPORT))
-    return CL.clean_bookings(SRC.load_first_readable(spark, locations))
 
+def clean_csv_export(spark: SparkSession, first: str, second: str) -> DataFrame:
+    """Clean a delivered CSV export, or its second copy when the first is missing or damaged.
 
-def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve cleaned bookings from a snapshot rebuilt once it is an hour old."""
-    from gapmap.sources.snapshot import CleanSnapshot
+    `copy_used` tells which one the rows come from; they are never mixed.
+    """
+    def load(raw: DataFrame, copy: str) -> DataFrame:
+        typed = raw.withColumn("row_id", F.col("row_id").cast("bigint"))
+        return write_and_reload(CL.clean_bookings(typed).withColumn("copy_used", F.lit(copy)), run_folder(spark, "csv-export"))
 
-    snap = CleanSnapshot(spark, run_folder(spark, "snapshot"))
-    return snap.get(lambda: cleaned(spark, data_dir))
+    try:
+        return SRC.load_first_readable(spark, [first], "csv", lambda raw: load(raw, "first"))
+    except SRC.ExportLoadError:
+        return SRC.load_first_readable(spark, [second], "csv", lambda raw: load(raw, "second"))
 
 
-def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every export line, merged one export file at a time."""
-    from gapmap.sources.snapshot import LineSnapshot
+def snapshot_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the snapshot of a data folder lives: the same for every call."""
+    return os.path.join(shared_root(spark), "gapmap", f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+
+
+def snapshot_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Serve cleaned bookings from the stored snapshot, rebuilt once it is an hour old."""
+    snap = CleanSnapshot(spark, folder or snapshot_folder(spark, "snapshot", data_dir))
+    return snap.get(lambda: cleaned(spark, data_dir))
+
 
-    snap = LineSnapshot(spark, run_folder(spark, "line_snapshot"))
+def upsert_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the export into the stored snapshot and return the current version of every line."""
+    snap = LineSnapshot(spark, folder or snapshot_folder(spark, "line-snapshot", data_dir))
     return snap.merge(raw_export(spark, data_dir))
 
 

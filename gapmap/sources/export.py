@@ -7,7 +7,7 @@ step gives them types.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,20 +104,29 @@ def scan_with_nulls(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_first_readable(spark: SparkSession, locations: Sequence[str], fmt: str | None = None) -> DataFrame:
+def load_first_readable(
+    spark: SparkSession,
+    locations: Sequence[str],
+    fmt: str | None = None,
+    load: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Read the first location that can be read, trying them in order.
 
-    A location that holds no rows still counts as readable.  The schema is
-    resolved eagerly so a missing or unreadable location fails here, not at
-    the first action.
+    `load` reads an export to its end, such as by writing what is made of it,
+    and returns the result; a location where that fails, say for a damaged
+    file, is passed over.  A location without rows still counts as readable.
+    A readable export that lacks a required column is refused, not passed over.
     """
     errors = []
-    for loc in locations:
+    for location in locations:
         try:
-            df = read_export(spark, loc, fmt)
-            _ = df.schema
-            require_columns(df)
-            return df
-        except Exception as exc:  # any failure to read moves on to the next location
-            errors.append(f"{loc}: {type(exc).__name__}")
+            df = read_export(spark, location, fmt)
+        except Exception as exc:  # missing or unreadable
+            errors.append(f"{location}: {type(exc).__name__}")
+            continue
+        require_columns(df)
+        try:
+            return load(df) if load else df
+        except Exception as exc:  # damaged further on
+            errors.append(f"{location}: {type(exc).__name__}")
     raise ExportLoadError("the booking data could not be loaded from any location: " + "; ".join(errors))

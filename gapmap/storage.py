@@ -12,11 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest derived table, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -71,19 +66,3 @@ def settled(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """(`df` settled, whether it is small enough to broadcast), by a measured row count."""
-    df = settled(df)
-    return df, df.count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large table to a derived table, broadcasting the latter only when it is measured small.
-
-    Beyond the limit the join is a plain shuffle join, where adaptive
-    execution splits skewed keys of the large side.
-    """
-    small, fits = small_side(small, max_rows)
-    return big.join(F.broadcast(small) if fits else small, on, how)
