@@ -179,13 +179,23 @@ class Encoder:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def load_automaton(spark: SparkSession, tokenizer_file: str):
-    """Compiles the tokenizer file, which this process reads, and hands the automaton to all workers.
+class SharedEncoder:
+    """A tokenizer definition that every Python worker compiles once, when it first needs it."""
 
-    Its size is bounded by the vocabulary, not by the data.
-    """
+    def __init__(self, definition: str) -> None:
+        self.definition = definition
+        self.encoder: Encoder | None = None
+
+    def get(self) -> Encoder:
+        if self.encoder is None:
+            self.encoder = Encoder(TokenAutomaton(self.definition))
+        return self.encoder
+
+
+def load_automaton(spark: SparkSession, tokenizer_file: str):
+    """Reads the tokenizer file in this process and hands it to all workers."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(Encoder(TokenAutomaton(file.read())))
+        return spark.sparkContext.broadcast(SharedEncoder(file.read()))
 
 
 def encode_text(text: Column, automaton) -> Column:
@@ -197,7 +207,7 @@ def encode_text(text: Column, automaton) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = automaton.value  # one per Python worker, whose tasks share the words it has met
+        encoder = automaton.value.get()  # one per Python worker, whose tasks share the words it has met
         rows = [encoder.encode(t.as_py() or "") for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)])
         values = np.frombuffer(b"".join(rows), dtype=np.int32)
@@ -212,7 +222,8 @@ def decode_ids(ids: Column, automaton) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         values, bounds = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
-        texts = (automaton.value.decode(values[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:]))
+        decode_one = automaton.value.get().decode
+        texts = (decode_one(values[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:]))
         return pa.array(texts, pa.string())
 
     return decode(ids)

@@ -101,7 +101,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_column: str, id_colu
     known = texts.join(F.broadcast(chosen), "id").select("place", "label", "text")
     features = known.mapInArrow(_rows_to_features, "place long, label int, numbers array<int>, shares array<float>")
     ordered = features.repartition(1).sortWithinPartitions("place", "numbers")
-    weights = np.frombuffer(ordered.mapInArrow(_train, "weights binary").first()["weights"], dtype=np.float32)
+    trained = ordered.mapInArrow(_train, "weights binary").first()
+    weights = np.frombuffer(trained["weights"], dtype=np.float32) if trained else np.zeros(BIAS + 1, np.float32)
     return docs.sparkSession.sparkContext.broadcast(weights)
 
 
