@@ -7,6 +7,7 @@ row groups that lack the documents it wants.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -49,6 +50,7 @@ class ChunkEncoder:
     MARKS = "!#$%&*,.:;?|"
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
