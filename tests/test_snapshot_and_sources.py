@@ -149,3 +149,40 @@ def test_fallback_job_uses_the_second_folder(spark, small_dir, tmp_path):
     assert got.count() == jobs.cleaned(spark, small_dir).count()
     with pytest.raises(SRC.ExportLoadError):
         jobs.source_fallback_load(spark, str(tmp_path / "a"), fallback_dir=str(tmp_path / "b"))
+
+
+def test_export_formats_merge_in_either_order(spark, tmp_path):
+    t = dt.datetime(2026, 1, 1, 1, 0)
+    # made-up lines: one export with an airport column, one without
+    tagged = _lines(spark, [(1, "a", t, "3.1101.6", "2", "8", "1", "NO_TAKER", "Yes")])
+    untagged = _lines(spark, [(2, "b", t, "3.1101.6", "2", "8", "1", "NO_TAKER", None)]).drop("Airport_Tag")
+    for name, order in (("one", (tagged, untagged)), ("two", (untagged, tagged))):
+        snap = LineSnapshot(spark, str(tmp_path / name))
+        for lines in order:
+            out = snap.merge(lines)
+        assert {r["row_id"]: r["airport_tag"] for r in out.collect()} == {1: "Yes", 2: "No"}
+
+
+def test_damaged_csv_copy_is_passed_over(spark, small_dir, tmp_path):
+    from gapmap.plans import jobs
+
+    raw = raw_export(spark, small_dir).limit(3000).coalesce(1)
+    first, second = str(tmp_path / "first.csv"), str(tmp_path / "second.csv")
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for path in (first, second):
+        raw.write.options(**options).csv(path, compression="gzip")
+    assert {r["copy_used"] for r in jobs.clean_csv_export(spark, first, second).select("copy_used").collect()} == {"first"}
+    part = next((tmp_path / "first.csv").glob("part-*"))
+    part.write_bytes(part.read_bytes()[: part.stat().st_size // 2])  # cut off midway on purpose
+    (tmp_path / "first.csv" / f".{part.name}.crc").unlink()
+    got = jobs.clean_csv_export(spark, first, second)
+    assert {r["copy_used"] for r in got.select("copy_used").collect()} == {"second"}
+    assert_same(got.drop("copy_used").toPandas(), CL.clean_bookings(raw).toPandas())
+
+
+def test_counts_are_exact_up_to_the_bigint_limit(spark):
+    from gapmap.functions import columns as C
+
+    texts = ["9223372036854775807", "9223372036854775808", "9007199254740993", "2.9", "-1.5", "1e1", "abc"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(C.whole_number(F.col("t"), 1).alias("n")).collect()
+    assert [r["n"] for r in got] == [9223372036854775807, 1, 9007199254740993, 2, -1, 10, 1]
