@@ -57,8 +57,8 @@ class TokenAutomaton:
 
     def _compile(self, merges: list[tuple[int, int, int]], single: list[int]) -> None:
         n = max(self.labels) + 1
-        table = np.zeros((1024, 1024), dtype=bool)
-        table[0, 0] = True
+        table = np.zeros((1024, 128), dtype=np.uint8)  # eight columns to a byte
+        table[0, 0] = 1
         state, column = np.full(n, -1, np.int32), np.full(n, -1, np.int32)
         state[single] = column[single] = 0
         sharing = {"state": {0: len(single)}, "column": {0: len(single)}}
@@ -80,24 +80,30 @@ class TokenAutomaton:
 
         def copy_column(old: int, new: int) -> None:
             nonlocal table
-            if new == table.shape[1]:
-                table = np.pad(table, ((0, 0), (0, new // 2)))
-            table[:, new] = table[:, old]
+            if new == 8 * table.shape[1]:
+                table = np.pad(table, ((0, 0), (0, new // 16)))
+            table[:, new >> 3] |= (table[:, old >> 3] >> (old & 7) & 1) << (new & 7)
+
+        def allowed(a: int, b: int) -> bool:
+            return bool(table[state[a], column[b] >> 3] >> (column[b] & 7) & 1)
+
+        def forbid(a: int, b: int) -> None:
+            table[state[a], column[b] >> 3] &= 255 - (1 << (column[b] & 7))
 
         for a, b, c in merges:
-            if state[a] < 0 or state[b] < 0 or not table[state[a], column[b]]:
+            if state[a] < 0 or state[b] < 0 or not allowed(a, b):
                 continue  # the pair never comes up, so neither does its token
             state[c], column[c] = state[b], column[a]
             sharing["state"][int(state[c])] += 1
             sharing["column"][int(column[c])] += 1
             own("state", state, a, copy_row)
             own("column", column, b, copy_column)
-            table[state[a], column[b]] = False
+            forbid(a, b)
             if a == b:  # of three in a row the first two merge, so a never precedes its own double
                 own("column", column, c, copy_column)
-                table[state[a], column[c]] = False
+                forbid(a, c)
         rows, columns = len(sharing["state"]), len(sharing["column"])
-        self.table = [row.tobytes() for row in np.packbits(table[:rows, :columns], axis=1, bitorder="little")]
+        self.table = [row.tobytes() for row in table[:rows, : -(-columns // 8)]]
         self.state, self.column = state.tolist(), column.tolist()
         added = set(self.added.values())
         self.tokens = {label: i for i, label in self.labels.items() if i not in added and self.state[i] >= 0}
