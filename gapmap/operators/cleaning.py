@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmap.functions import columns as C
-from gapmap.functions.h3 import DEFAULT_RESOLUTION, hex_cell
+from gapmap.functions.h3 import hex_cell
 from gapmap.sources.export import airport_column, require_columns
 
 CLEAN_COLUMNS = (
@@ -158,13 +158,13 @@ def classify_export(
     )
 
 
-def kept_rows(classified: DataFrame, resolution: int = DEFAULT_RESOLUTION, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+def kept_rows(classified: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """Cleaned bookings from a classified export, tagged with their H3 cell."""
     kept = classified.where(F.col("reject_reason").isNull())
     return kept.select(
         *keep,
         *CLEAN_COLUMNS[:-1],
-        hex_cell(F.col("lat"), F.col("lng"), resolution).alias("h3_cell"),
+        hex_cell(F.col("lat"), F.col("lng")).alias("h3_cell"),
     )
 
 
@@ -182,7 +182,6 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 def clean_bookings(
     raw: DataFrame,
     day_mode: str = AUTO,
-    resolution: int = DEFAULT_RESOLUTION,
     lng_prefixes: Iterable[str] = C.DEFAULT_LNG_PREFIXES,
     keep: Sequence[str] = ("row_id",),
 ) -> DataFrame:
@@ -193,7 +192,7 @@ def clean_bookings(
     lines stay repeated.
     """
     classified = classify_export(raw, day_mode, lng_prefixes, keep)
-    return kept_rows(classified, resolution, keep)
+    return kept_rows(classified, keep)
 
 
 def quarantine(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmap.functions.h3 import hex_neighbors
+from gapmap.functions.h3 import hex_cell, hex_neighbor_centers
 from gapmap.storage import shared_root
 
 HOT_NORM = 0.25
@@ -23,7 +23,8 @@ HOT_NORM = 0.25
 
 def hot_links(hot: DataFrame) -> DataFrame:
     """(src, dst) pairs of hot cells that share an edge, both directions."""
-    nbrs = hot.select(F.col("h3_cell").alias("src"), F.explode(hex_neighbors(F.col("h3_cell"))).alias("dst"))
+    beside = hot.select(F.col("h3_cell").alias("src"), F.explode(hex_neighbor_centers(F.col("h3_cell"))).alias("centre"))
+    nbrs = beside.select("src", hex_cell(F.col("centre.lat"), F.col("centre.lng")).alias("dst"))
     linked = nbrs.join(hot.select(F.col("h3_cell").alias("dst")), "dst")
     return linked.select("src", "dst").unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gapmap.functions import hexgrid
 from gapmap.operators import aggregates as A
 from gapmap.operators import cells as CELLS
 from gapmap.operators import drilldown as DD
 from gapmap.operators import regions as REG
 from gapmap.plans import jobs
+from tests.compare import cells_of, neighbours_of
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def test_density_sums_to_kpi_total(view):
     assert dict(zip(dens.h3_cell, dens.rows)) == pdf.groupby("h3_cell").size().to_dict()
 
 
-def test_style_and_heat_layer(view):
+def test_style_and_heat_layer(spark, view):
     styled = CELLS.cell_style(CELLS.cell_density(view)).toPandas()
     peak = styled.density.max()
     top = styled[styled.density == peak].iloc[0]
@@ -34,10 +34,8 @@ def test_style_and_heat_layer(view):
     layer = CELLS.heat_layer(view).toPandas()
     assert list(layer.columns) == list(CELLS.HEAT_LAYER_COLUMNS)
     assert set(layer.h3_cell) == set(styled.h3_cell)
-    for r in layer.itertuples():
-        assert len(r.boundary) == 6
-        back = hexgrid.latlng_to_cell(np.array([r.center_lat]), np.array([r.center_lng]), 6)[0]
-        assert hexgrid.cell_to_string(back) == r.h3_cell
+    assert (layer.boundary.map(len) == 6).all()
+    assert cells_of(spark, list(zip(layer.center_lat.tolist(), layer.center_lng.tolist()))) == list(layer.h3_cell)
 
 
 def test_landmarks_all_present(spark, odd_dir, view):
@@ -96,11 +94,11 @@ def test_probe_cells_and_drill_down(spark, odd_dir, view):
     cells = DD.probe_cells(probes, view).toPandas().set_index("probe_id")
     occupied = set(view.select("h3_cell").distinct().toPandas().h3_cell)
     assert len(cells) == len(located)
-    for r in located.itertuples():
+    want = cells_of(spark, [(r.lat, r.lng) for r in located.itertuples()])
+    for r, c in zip(located.itertuples(), want):
         if np.isnan(r.lat) or np.isnan(r.lng):
             assert cells.h3_cell[r.probe_id] is None
             continue
-        c = hexgrid.cell_to_string(hexgrid.latlng_to_cell(np.array([r.lat]), np.array([r.lng]), 6)[0])
         assert cells.h3_cell[r.probe_id] == c
         assert cells.occupied[r.probe_id] == (c in occupied)
     drill = DD.drill_down(probes, view).toPandas()
@@ -110,7 +108,7 @@ def test_probe_cells_and_drill_down(spark, odd_dir, view):
     assert (per_cell.values == drill.groupby("probe_id").cell_bookings.first().values).all()
 
 
-def _bfs_regions(hot):
+def _bfs_regions(hot, beside):
     label = {}
     for start in sorted(hot):
         if start in label:
@@ -118,8 +116,7 @@ def _bfs_regions(hot):
         comp, stack = {start}, [start]
         while stack:
             c = stack.pop()
-            for n in hexgrid.cell_neighbors(hexgrid.string_to_cell(c)):
-                t = format(n, "x")
+            for t in beside[c]:
                 if t in hot and t not in comp:
                     comp.add(t)
                     stack.append(t)
@@ -130,16 +127,14 @@ def _bfs_regions(hot):
 
 def test_hotspot_regions_match_graph_search(spark):
     # made-up densities: two clusters of adjacent cells and one isolated cell
-    base = int(hexgrid.latlng_to_cell(np.array([3.139]), np.array([101.687]), 6)[0])
-    ring = hexgrid.cell_neighbors(base)
-    far = int(hexgrid.latlng_to_cell(np.array([3.5]), np.array([101.2]), 6)[0])
-    far_ring = hexgrid.cell_neighbors(far)
-    lone = int(hexgrid.latlng_to_cell(np.array([2.8]), np.array([101.9]), 6)[0])
+    base, far, lone = cells_of(spark, [(3.139, 101.687), (3.5, 101.2), (2.8, 101.9)])
+    rings = neighbours_of(spark, [base, far])
+    ring, far_ring = sorted(rings[base]), sorted(rings[far])
     dens = {base: 100, ring[0]: 60, ring[1]: 30, ring[2]: 10, far: 50, far_ring[0]: 40, lone: 26}
-    df = spark.createDataFrame([(format(c, "x"), d) for c, d in dens.items()], "h3_cell string, density bigint")
+    df = spark.createDataFrame(list(dens.items()), "h3_cell string, density bigint")
     got = REG.hotspot_regions(CELLS.cell_style(df)).toPandas().set_index("h3_cell")
-    hot = {format(c, "x") for c, d in dens.items() if d / 100 >= 0.25}
-    want = _bfs_regions(hot)
+    hot = {c for c, d in dens.items() if d / 100 >= 0.25}
+    want = _bfs_regions(hot, neighbours_of(spark, sorted(hot)))
     assert set(got.index) == hot
     assert got.region_id.to_dict() == want
     sizes = {r: sum(1 for v in want.values() if v == r) for r in set(want.values())}
@@ -170,14 +165,15 @@ def test_top_cells_per_slot(view):
 
 def test_regions_along_a_long_chain(spark):
     # made-up densities along a straight line of adjacent hot cells, so labels must travel far
-    start = int(hexgrid.latlng_to_cell(np.array([3.0]), np.array([101.0]), 6)[0])
+    grid = cells_of(spark, [(1 + i / 30, 99 + j / 30) for i in range(150) for j in range(150)])
+    beside = neighbours_of(spark, sorted(set(grid)))
+    (start,) = cells_of(spark, [(3.0, 101.0)])
     chain = [start]
     while len(chain) < 25:
-        nxt = [n for n in hexgrid.cell_neighbors(chain[-1]) if n not in chain and all(
-            n not in hexgrid.cell_neighbors(c) for c in chain[:-1])]
+        nxt = [n for n in beside[chain[-1]] if n not in chain and all(n not in beside[c] for c in chain[:-1])]
         chain.append(max(nxt))
-    df = spark.createDataFrame([(format(c, "x"), 100) for c in chain], "h3_cell string, density bigint")
+    df = spark.createDataFrame([(c, 100) for c in chain], "h3_cell string, density bigint")
     got = REG.hotspot_regions(CELLS.cell_style(df)).toPandas()
-    ids = {format(c, "x") for c in chain}
+    ids = set(chain)
     assert set(got.h3_cell) == ids
     assert set(got.region_id) == {min(ids)} and set(got.region_cells) == {25} and set(got.region_bookings) == {2500}

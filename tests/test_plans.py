@@ -7,10 +7,8 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_cleaning_uses_arrow_batches_only(spark, small_dir):
-    plan = _plan(jobs.cleaned(spark, small_dir))
-    assert "ArrowEvalPython" in plan
-    assert "BatchEvalPython" not in plan
+def test_cleaning_runs_no_python(spark, small_dir):
+    assert "Python" not in _plan(jobs.cleaned(spark, small_dir))
 
 
 def test_breakdown_scan_is_pruned(spark, small_dir):
@@ -22,8 +20,9 @@ def test_breakdown_scan_is_pruned(spark, small_dir):
 def test_hex_cell_runs_after_the_row_filter(spark, small_dir):
     plan = _plan(jobs.cleaned(spark, small_dir))
     lines = plan.splitlines()
-    arrow = next(i for i, l in enumerate(lines) if "ArrowEvalPython" in l)
-    assert any("Filter" in l for l in lines[arrow + 1 :])
+    index = next(i for i, l in enumerate(lines) if "h3_cell" in l and "Project" in l)
+    assert any("Filter" in l for l in lines[index + 1 :])
+    assert "Python" not in plan
 
 
 def test_no_cross_or_nested_loop_joins(spark, small_dir):
