@@ -190,6 +190,27 @@ def test_classifiers_on_unseen_texts(spark, kind):
     assert np.mean([(r["score"] >= 0.7) == r["label"] for r in unseen]) > 0.95
 
 
+def test_toxic_pairs_of_ordinary_words(spark):
+    rows = []
+    for i in range(900):
+        words = prose(i, 50).split()
+        for k in (5, 20, 35):
+            words[k : k + 2] = ["red", "hot"] if i % 3 == 0 else ["hot", "red"]
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = table(spark, rows, "doc_id long, text string, label int")
+    model = toxicity.train_toxicity(docs, docs.where("doc_id % 4 != 2").select("doc_id", "label"), "label")
+    unseen = docs.where("doc_id % 4 = 2").withColumn("score", toxicity.toxicity_score(F.col("text"), model)).collect()
+    assert np.mean([(r["score"] >= 0.7) == r["label"] for r in unseen]) > 0.95
+
+
+def test_words_and_contexts_are_counted_exactly(spark):
+    texts = [(f"before{i} common before{i % 700} common", i % 2) for i in range(1400)]
+    grams = table(spark, texts, "text string, label int").mapInArrow(toxicity._count_grams, toxicity._COUNTS)
+    grams = grams.groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    most = toxicity._word_table(grams).orderBy(F.desc("contexts")).first()
+    assert (most["toxic"], most["ordinary"], most["contexts"]) == (700, 700, 1400)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, label int")
     assert near_duplicates.find_near_duplicates(docs).count() == 0
