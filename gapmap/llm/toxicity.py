@@ -220,8 +220,9 @@ def _evidence(lookups: tuple[Lookup, Lookup], scales: list[Scale], texts: pa.Arr
 def _judge(words: Words, known: np.ndarray) -> np.ndarray:
     """The evidence of each text, from the log ratios of its words."""
     out = np.zeros((len(words), 3))
+    text = np.repeat(np.arange(len(words)), np.diff(words.bounds))
     for back in range(1, min(PASSAGE, len(known))):  # a word speaks once in a passage, however often repeated
-        known[back:][words.hashes[back:] == words.hashes[:-back]] = 0
+        known[back:][(words.hashes[back:] == words.hashes[:-back]) & (text[back:] == text[:-back])] = 0
     sums = np.concatenate([[0.0], np.cumsum(known, dtype=np.float64)])
     counts = np.diff(words.bounds)
     some = np.flatnonzero(counts)

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,6 +204,14 @@ def test_toxic_pairs_of_ordinary_words(spark):
     assert np.mean([(r["score"] >= 0.7) == r["label"] for r in unseen]) > 0.95
 
 
+def test_copies_of_a_short_text_have_the_same_evidence():
+    texts = pa.array(["so vile bad", "so vile bad", None, "so vile bad"])
+    (_, words), = toxicity.hash_words(texts, toxicity.ALPHANUMERIC)
+    evidence = toxicity._judge(words, np.ones(len(words.hashes)))
+    assert evidence[0, 0] == 1
+    assert (evidence[[1, 3]] == evidence[0]).all()
+
+
 def test_words_and_contexts_are_counted_exactly(spark):
     texts = [(f"before{i} common before{i % 700} common", i % 2) for i in range(1400)]
     grams = table(spark, texts, "text string, label int").mapInArrow(toxicity._count_grams, toxicity._COUNTS)
