@@ -3,7 +3,8 @@
 Each rule becomes wildcard patterns over the canonical URL, which is the lower-case host followed by
 the path. All patterns are packed into one row of 64-bit words, a bit per position. Reading one
 character of every URL in a batch is then a shift and an AND of those words, however many rules there
-are; a `*` keeps its bit set whatever comes.
+are; a `*` keeps its bit set whatever comes. Only one that begins a pattern stands for subdomains, so a
+`/` clears it: an address inside a path is no host.
 """
 
 from __future__ import annotations
@@ -44,7 +45,10 @@ def canonical_path(url: Column) -> Column:
 
 
 class WildcardAutomaton:
-    """Finds the first of several wildcard patterns that matches a whole text; `*` is any run of characters."""
+    """Finds the first of several wildcard patterns that matches a whole text.
+
+    `*` is any run of characters, at the beginning of a pattern any run without `/`.
+    """
 
     def __init__(self, patterns: list[str]) -> None:
         self.begins: list[int] = []
@@ -61,7 +65,9 @@ class WildcardAutomaton:
             self.ends.append(at)
             at += 1
         self.words = at // 64 + 1
-        self.start, self.stay, self.accept = (self._mask(bits) for bits in (self.begins, loops, self.ends))
+        self.start, stay, self.accept = (self._mask(bits) for bits in (self.begins, loops, self.ends))
+        self.stay = np.tile(stay, (256, 1))
+        self.stay[ord("/")] &= ~self.start
         self.read = np.zeros((256, self.words), dtype=np.uint64)
         for byte, bit in letters:
             self.read[byte, bit // 64] |= np.uint64(1 << bit % 64)
@@ -88,7 +94,8 @@ class WildcardAutomaton:
             now = state[:n]
             moved = now << np.uint64(1)
             moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
-            state[:n] = moved & self.read[data[begins[:n] + k]] | now & self.stay
+            letters = data[begins[:n] + k]
+            state[:n] = moved & self.read[letters] | now & self.stay[letters]
         found = np.full(len(texts), -1)
         state &= self.accept
         hit = np.flatnonzero(state.any(axis=1))

@@ -62,6 +62,8 @@ def test_url_rules(spark):
         "https://b.a.ORG/x/yz": ("b.a.org", "/x/yz", "a.org/x/y", "allow"),
         "http://ba.org/x": ("ba.org", "/x", "org/", "allow"),
         "http://a.org": ("a.org", "", None, "hold"),
+        "https://web.b.org/2020/http://www.a.org/x/1": ("web.b.org", "/2020/http://www.a.org/x/1", "org/", "allow"),
+        "http://b.net/see/x.org/": ("b.net", "/see/x.org/", None, "hold"),
         "a.org/x": ("", "", None, "hold"),
         None: ("", "", None, "hold"),
     }
