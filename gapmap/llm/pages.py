@@ -150,28 +150,45 @@ def merge_trees(wrapper: list, other: list) -> list:
 
 
 def content_paths(wrapper: list) -> set[tuple[str, ...]]:
-    """Paths of the nodes whose text varies, in the part of the tree that holds most of it."""
+    """Paths of the nodes whose text varies, in the part of the tree that holds most of it.
 
-    def varying(node: list) -> int:
-        constant = node[2] >= ENOUGH_PAGES and node[5] >= CONSTANT * node[2]
+    That part is a whole article, or else the whole main element, where the page has one. Headings and
+    paragraphs that stand beside the way to it belong to it. Inside an article, copies may share much of
+    their text: only what all pages share is template there, and the title never is.
+    """
+
+    def tag(node: list) -> str:
+        return node[0].partition(" ")[0]
+
+    def varying(node: list, inside: bool) -> int:
+        constant = node[2] >= ENOUGH_PAGES and node[5] >= (1 if inside else CONSTANT) * node[2]
         return 0 if constant else node[3]
 
-    def total(node: list) -> int:
-        return varying(node) + sum(map(total, node[1]))
+    def total(node: list, inside: bool) -> int:
+        inside = inside or tag(node) == "article"
+        return varying(node, inside) + sum(total(child, inside) for child in node[1])
 
-    part, path = wrapper, ()
-    while part[1]:
-        child = max(part[1], key=total)
-        if not child[1] or total(child) < MOST * total(part):
+    way = [(wrapper, (), False)]  # node, path, whether it is in an article
+    while way[-1][0][1]:
+        part, path, inside = way[-1]
+        child = max(part[1], key=lambda c: total(c, inside))
+        if not child[1] or total(child, inside) < MOST * total(part, inside):
             break
-        part, path = child, (*path, child[0])
-    found, below = set(), [(part, path)]
+        way.append((child, (*path, child[0]), inside or tag(child) == "article"))
+    tags = [tag(node) for node, _, _ in way]
+    end = next((tags.index(name) for name in ("article", "main") if name in tags), len(way) - 1)
+    below = [way[end]]
+    for node, path, inside in way[:end]:
+        below += [(child, (*path, child[0]), inside) for child in node[1] if tag(child) in TEXT_BLOCKS]
+    found, titles = set(), set()
     while below:
-        node, at = below.pop()
-        if varying(node):
+        node, at, inside = below.pop()
+        if varying(node, inside):
             found.add(at)
-        below += [(child, (*at, child[0])) for child in node[1]]
-    return found
+        elif inside and tag(node) == "h1":
+            titles.add(at)
+        below += [(child, (*at, child[0]), inside or tag(child) == "article") for child in node[1]]
+    return found | titles if found else found
 
 
 def _merge(rows: DataFrame, by: list[str]) -> DataFrame:

@@ -169,6 +169,21 @@ def test_articles(spark):
     assert got[8] == got[9] == ""
 
 
+def test_articles_keep_headings_and_leads(spark):
+    layouts = {
+        "nested": lambda i: f"<article><h1>Title {i}</h1><p>Lead {i}</p><div><p>{prose(i)}</p></div></article>",
+        "copies": lambda i: f"<article><h1>{'Same title' if i % 3 else f'Title {i}'}</h1><p>{prose(i)}</p></article>",
+        "plain": lambda i: f"<div><h1>Title {i}</h1><div><p>{prose(i)}</p></div></div>",
+    }
+    rows = [(name, i, f"http://{name}.org/{i}", f"<body><div>All our pages</div>{page(i)}</body>") for name, page in layouts.items() for i in range(9)]
+    found = pages.extract_articles(table(spark, rows, "layout string, i int, url string, html string")).collect()
+    got = {(r["layout"], r["i"]): r["text"] for r in found}
+    for i in range(9):
+        assert got["nested", i] == f"Title {i}\n\nLead {i}\n\n{prose(i)}"
+        assert got["copies", i] == ("Same title" if i % 3 else f"Title {i}") + f"\n\n{prose(i)}"
+        assert got["plain", i] == f"Title {i}\n\n{prose(i)}"
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxic"])
 def test_classifiers_on_unseen_texts(spark, kind):
     marked = "### " if kind == "quality" else "vilebad "
