@@ -268,8 +268,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str, id_col
     key, label = F.col(f"`{id_column}`"), F.col(f"`{label_column}`").cast("int")
     agreed = labels.where(key.isNotNull()).groupBy(key.alias("id")).agg(F.min(label).alias("label"), F.max(label).alias("most"))
     agreed = agreed.where(F.col("label") == F.col("most")).select("id", "label", F.pmod(F.xxhash64("id"), F.lit(CURVE_FOLD)).alias("fold"))
-    texts = docs.select(key.alias("id"), F.col(f"`{text_column}`").alias("text"))
     spark = docs.sparkSession
+    agreed = write_and_reload(agreed, run_folder(spark, "toxicity-labels"))  # of known size: texts are shuffled only to meet many labels
+    texts = docs.select(key.alias("id"), F.col(f"`{text_column}`").alias("text"))
     counts = texts.join(agreed.where("fold > 0"), "id").select("text", "label").mapInArrow(_count_grams, _COUNTS)
     grams = write_and_reload(counts.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary"))), run_folder(spark, "toxicity-grams"))
     words = write_and_reload(_word_table(grams), run_folder(spark, "toxicity-words"))
