@@ -229,11 +229,11 @@ def _judge(words: Words, known: np.ndarray) -> np.ndarray:
     if not len(some):
         return out
     first = words.bounds[:-1]
-    # passages begin every half passage; the last one of a text ends with it
-    passages = np.maximum(-(-(counts - PASSAGE) // (PASSAGE // 2)), 0) + (counts > 0)
+    # a passage begins at every word; the last one of a text ends with it
+    passages = np.maximum(counts - PASSAGE, 0) + (counts > 0)
     owner = np.repeat(np.arange(len(words)), passages)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(passages) - passages, passages)
-    start = first[owner] + np.minimum(number * (PASSAGE // 2), np.maximum(counts[owner] - PASSAGE, 0))
+    start = first[owner] + number
     end = np.minimum(start + PASSAGE, words.bounds[1:][owner])
     means = (sums[end] - sums[start]) / PASSAGE  # a short text has less evidence than a full passage
     out[some, 0] = (sums[words.bounds[1:]] - sums[first])[some] / counts[some]

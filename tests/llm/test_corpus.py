@@ -229,6 +229,14 @@ def test_copies_of_a_short_text_have_the_same_evidence():
     assert (evidence[[1, 3]] == evidence[0]).all()
 
 
+def test_a_toxic_passage_counts_the_same_wherever_it_stands():
+    for at in range(20):
+        (_, words), = toxicity.hash_words(pa.array([" ".join(f"word{i}" for i in range(30))]), toxicity.ALPHANUMERIC)
+        known = np.zeros(30)
+        known[at : at + toxicity.PASSAGE] = 1
+        assert toxicity._judge(words, known)[0, 1] == 1
+
+
 def test_words_and_contexts_are_counted_exactly(spark):
     texts = [(f"before{i} common before{i % 700} common", i % 2) for i in range(1400)]
     grams = table(spark, texts, "text string, label int").mapInArrow(toxicity._count_grams, toxicity._COUNTS)
