@@ -36,7 +36,7 @@ DISCOUNTS = (0.9, 3.0, 9.0)
 PAIR_DISCOUNTS = (4.0, 16.0, 64.0)
 #: Words in a passage.
 PASSAGE = 8
-#: One in so many labelled ids fits the curve instead of the models; at most CURVE_ROWS of them.
+#: One in so many labelled ids fits the curve instead of the models, up to CURVE_ROWS; all others are counted.
 CURVE_FOLD, CURVE_ROWS = 6, 15_000
 #: Rows of a model that pass through the driver at a time, about.
 PART_ROWS = 4_000_000
@@ -260,7 +260,9 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndar
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text"):
-    """Builds both models from all labelled texts (1 toxic, 0 ordinary) and hands them to all workers.
+    """Builds both models from labelled texts (1 toxic, 0 ordinary) and hands them to all workers.
+
+    One in CURVE_FOLD ids, but at most CURVE_ROWS, is held back to fit the curve; the models count all others.
 
     Rows without id or label and ids with contradicting labels are left out. Where the texts kept for
     the curve are of one class only, every score is that class's share; without any it is 0.
@@ -271,13 +273,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str, id_col
     spark = docs.sparkSession
     agreed = write_and_reload(agreed, run_folder(spark, "toxicity-labels"))  # of known size: texts are shuffled only to meet many labels
     texts = docs.select(key.alias("id"), F.col(f"`{text_column}`").alias("text"))
-    counts = texts.join(agreed.where("fold > 0"), "id").select("text", "label").mapInArrow(_count_grams, _COUNTS)
+    fold = agreed.where("fold = 0").orderBy(F.xxhash64("id"), "id").limit(CURVE_ROWS)
+    fold = write_and_reload(fold, run_folder(spark, "toxicity-curve"))
+    counts = texts.join(agreed.join(F.broadcast(fold), "id", "left_anti"), "id").select("text", "label").mapInArrow(_count_grams, _COUNTS)
     grams = write_and_reload(counts.groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary"))), run_folder(spark, "toxicity-grams"))
     words = write_and_reload(_word_table(grams), run_folder(spark, "toxicity-words"))
     pairs = _pair_table(grams).mapInArrow(_key_pairs, "pair long, toxic float, ordinary float, one float")
     lookups = (_share(words), _share(write_and_reload(pairs, run_folder(spark, "toxicity-pairs"))))
     scales = _scales(words)
-    fold = agreed.where("fold = 0").orderBy(F.xxhash64("id"), "id").limit(CURVE_ROWS)
 
     @F.arrow_udf("array<double>")
     def evidence(texts: pa.Array) -> pa.Array:

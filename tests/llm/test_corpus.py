@@ -237,6 +237,13 @@ def test_a_toxic_passage_counts_the_same_wherever_it_stands():
         assert toxicity._judge(words, known)[0, 1] == 1
 
 
+def test_all_labelled_texts_beyond_those_of_the_curve_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CURVE_ROWS", 10)
+    docs = table(spark, [(i, f"own{i}", i % 2) for i in range(300)], "doc_id long, text string, label int")
+    (words, _), _, _ = toxicity.train_toxicity(docs, docs, "label")
+    assert words.rows == 290
+
+
 def test_words_and_contexts_are_counted_exactly(spark):
     texts = [(f"before{i} common before{i % 700} common", i % 2) for i in range(1400)]
     grams = table(spark, texts, "text string, label int").mapInArrow(toxicity._count_grams, toxicity._COUNTS)
