@@ -21,8 +21,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the documents that the quality classifier accepts."""
+    """Keeps the documents that the quality classifier accepts; all of them if it had nothing to learn from."""
     weights = quality.train_quality(docs, read_table(spark, data_dir, "labels"), "quality")
+    if not weights.value.any():
+        return docs
     return docs.where(quality.quality_score(F.col("text"), weights) >= ACCEPTED_SCORE)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gapmap.llm import bpe, chats, decontamination, near_duplicates, pages, quality, token_files, toxicity, urls, vectors
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -252,6 +253,13 @@ def test_words_and_contexts_are_counted_exactly(spark):
     assert (most["toxic"], most["ordinary"], most["contexts"]) == (700, 700, 1400)
 
 
+def test_without_quality_labels_all_documents_are_kept(spark, tmp_path):
+    docs = table(spark, [(i, prose(i)) for i in range(5)], "doc_id long, text string")
+    for name, rows in (("empty", []), ("null", [(1, None), (2, None)])):
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        assert corpus_pipeline.keep_good(spark, docs, str(tmp_path / name)).count() == 5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, label int")
     assert near_duplicates.find_near_duplicates(docs).count() == 0
