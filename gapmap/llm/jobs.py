@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmap.llm import bpe, chats, decontamination, near_duplicates, pages, quality, token_files, toxicity, urls, vectors
+from gapmap.llm import bpe, chats, decontamination, near_duplicates, packing, pages, quality, token_files, toxicity, urls, vectors
 from gapmap.storage import read_table, run_folder
 
 #: Which web hosts and sections are taken into the corpus.
@@ -26,6 +26,9 @@ URL_RULES = [
 #: Ends each document in the token files.
 END_OF_DOCUMENT = 2
 
+#: Ends each document in the packed sequences, and how many tokens a sequence holds.
+SEPARATOR, SEQUENCE_TOKENS = 0, 2048
+
 #: A document is taken to be what a classifier looks for from this score on.
 ACCEPTED_SCORE = 0.7
 
@@ -60,6 +63,16 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packs the corpus into as few sequences of 2048 tokens as it can. Returns per piece of a document
+    its tokens' checksum, the sequence that holds it and its place there."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.write_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEPARATOR, SEQUENCE_TOKENS)
+    digests = pieces.withColumn("ids_crc32", token_files.ids_crc32("token_ids")).drop("token_ids")
+    packed = packing.pack_pieces(digests, SEQUENCE_TOKENS)
+    return packed.withColumn("length", F.col("length").cast("long"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page its host and path, the URL rule that decides, and whether the page is allowed."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")

@@ -7,25 +7,30 @@ row groups that lack the documents it wants.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+import sys
 import zlib
-from array import array
 from collections.abc import Iterator
+from types import ModuleType
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-#: Chunks of text kept with their ids in each task, before the store starts afresh.
-CHUNK_STORE = 500_000
+#: Memory for known pieces of text and their ids in each worker, before the store starts afresh; and what
+#: each of them takes besides its text and ids.
+STORE_BYTES, ENTRY_BYTES = 192 << 20, 200
 
-#: Texts encoded at a time, which bounds the memory of a task.
-TEXTS_AT_ONCE = 256
+#: Texts are encoded in slices of about this many bytes, which bounds the memory of a task.
+SLICE_BYTES = 8 << 20
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -56,26 +61,88 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.store: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.store: dict[str, bytes] = {"": b""}
+        self.stored_bytes = 0
 
     def _split(self, chunk: str) -> tuple[str, str]:
         stem = chunk.rstrip(self.MARKS)
-        if not normalize("NFC", stem).lower()[-1:].isalnum():  # a combining mark would join the marks
+        if stem.isascii():
+            ends_well = stem[-1:].isalnum()
+        else:  # a combining mark would join the marks
+            ends_well = normalize("NFC", stem).lower()[-1:].isalnum()
+        if not ends_well:
             return chunk, ""
         return stem.lower() if stem.isascii() and stem.isalpha() else stem, chunk[len(stem) :]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text its ids as consecutive 32-bit integers."""
-        if len(self.store) > CHUNK_STORE:
-            self.store.clear()
-        self.store[""] = b""
-        chunks = [text.replace("\n", " ").split(" ") for text in texts]
-        split = {c: self._split(c) for of in chunks for c in of if c not in self.store}
-        new = list({piece for pieces in split.values() for piece in pieces if piece not in self.store})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        self.store.update((piece, array("i", e.ids).tobytes()) for piece, e in zip(new, encoded))
-        self.store.update((c, self.store[stem] + self.store[marks]) for c, (stem, marks) in split.items())
-        return [b"".join(map(self.store.__getitem__, of)) for of in chunks]
+    def _learn(self, pieces: list[str]) -> None:
+        """Stores the ids of new pieces. Plain words are encoded many at a time and told apart by the
+        tokens that end a word."""
+        words, others = [p for p in pieces if p.isalpha()], [p for p in pieces if not p.isalpha()]
+        groups = [words[i : i + 256] for i in range(0, len(words), 256)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False) if groups else []
+        for group, found in zip(groups, encoded):
+            ids = np.array(found.ids, dtype=np.int32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                self.store.update((word, data[a:b]) for word, a, b in zip(group, [0, *ends], ends))
+            else:
+                others += group
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else []
+        self.store.update((piece, np.array(e.ids, dtype=np.int32).tobytes()) for piece, e in zip(others, encoded))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin (and the last one's end)."""
+        if self.stored_bytes > STORE_BYTES:
+            self.store, self.stored_bytes = {"": b""}, 0
+        texts = texts.fill_null("").cast(pa.large_string())
+        chunks = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = chunks.flatten().dictionary_encode()
+        distinct, store = coded.dictionary.to_pylist(), self.store
+        split = {c: self._split(c) for c in distinct if c not in store}
+        self._learn(list({piece for pieces in split.values() for piece in pieces if piece not in store}))
+        store.update([(c, store[stem] + store[marks]) for c, (stem, marks) in split.items()])
+        self.stored_bytes += sum(len(c) + len(store[c]) + ENTRY_BYTES for c in split)
+        known = [store[c] for c in distinct]
+        lengths = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
+        which = coded.indices.to_numpy()
+        counts = lengths[which]
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(lengths) - lengths)[which] - bounds[:-1], counts) + np.arange(bounds[-1])
+        offsets = chunks.offsets.to_numpy()
+        return np.frombuffer(b"".join(known), dtype=np.int32)[places], bounds[offsets - offsets[0]]
+
+
+def worker_encoder(definition: str) -> ChunkEncoder:
+    """The encoder of this Python worker. Workers serve many tasks, so the words they know are kept between them."""
+    kept = vars(sys.modules.setdefault("_kept_token_encoders", ModuleType("_kept_token_encoders")))
+    key = hashlib.sha256(definition.encode()).hexdigest()
+    if key not in kept:
+        kept[key] = ChunkEncoder(definition)
+    return kept[key]
+
+
+def encode_slices(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """(ids of documents, token ids in a row, bounds) for batches of (id, text), each text ended by `end_id`."""
+    encoder = worker_encoder(definition)
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
+            ids, bounds = encoder.encode(batch.column(1).slice(at, end - at))
+            bounds = bounds + np.arange(len(bounds))
+            ended = np.full(bounds[-1], end_id, dtype=np.int32)
+            inside = np.ones(len(ended), dtype=bool)
+            inside[bounds[1:] - 1] = False
+            ended[inside] = ids
+            yield batch.column(0).slice(at, end - at), ended, bounds
+            at = end
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -86,19 +153,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([end_id], dtype=np.int32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block, written = ChunkEncoder(definition), TaskContext.get().partitionId(), 0
-        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
-            rows = [ids + end for ids in encoder.encode([text or "" for text in batch.column(1).to_pylist()])]
-            bounds = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)])
-            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        block, written = TaskContext.get().partitionId(), 0
+        for doc_ids, ids, bounds in encode_slices(batches, definition, end_id):
             columns = {
-                "doc_id": batch.column(0),
-                "token_ids": ids,
+                "doc_id": doc_ids,
+                "token_ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
                 "n_tokens": pa.array(np.diff(bounds).astype(np.int32)),
-                "block": pa.array(np.full(len(rows), block, np.int32)),
+                "block": pa.array(np.full(len(doc_ids), block, np.int32)),
                 "block_offset": pa.array(written + bounds[:-1]),
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -115,7 +178,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     blocks = files.groupBy("block").agg(F.sum("n_tokens").alias("size"))  # one row per file
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begins = blocks.select("block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin"))
-    return files.join(begins, "block").select("doc_id", (F.col("begin") + F.col("block_offset")).alias("start"), "n_tokens", "token_ids")
+    # one row per file: small enough to be sent to every executor, so that the ids stay where they are
+    return files.join(F.broadcast(begins), "block").select("doc_id", (F.col("begin") + F.col("block_offset")).alias("start"), "n_tokens", "token_ids")
 
 
 @F.arrow_udf(LongType())
