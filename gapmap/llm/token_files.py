@@ -27,10 +27,10 @@ from pyspark.sql.window import Window
 
 #: Memory for known pieces of text and their ids in each worker, before the store starts afresh; and what
 #: each of them takes besides its text and ids.
-STORE_BYTES, ENTRY_BYTES = 192 << 20, 200
+STORE_BYTES, ENTRY_BYTES = 96 << 20, 200
 
 #: Texts are encoded in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 ORC_OPTIONS = {
     "compression": "zstd",
