@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RESOLUTION = 6
@@ -181,47 +181,76 @@ def _step(digit: Column, axis: int) -> Column:
     return _numbers(step[axis] for step in DIGIT_STEPS)[digit]
 
 
-def _parent(at: Column, level: Column) -> Column:
-    """Takes a lattice point's digit off and moves to the next coarser lattice.
-
-    That one is wider by the factor 3 + w at even resolutions and 2 - w at odd ones.
-    """
+def _digit_at(at: Column | dict[str, Column], level: Column) -> Column:
+    """The digit of a lattice point: its place among the seven parts of the next coarser cell."""
     digit_of = [0] * 14
     for digit, (i, j) in enumerate(DIGIT_STEPS):
         digit_of[(i + 4 * j) % 7] = digit_of[7 + (i + 2 * j) % 7] = digit
     remainder = F.pmod(at["a"] + _even(level, 4, 2) * at["b"], F.lit(7)) + _even(level, 0, 7)
+    return _numbers(digit_of)[remainder.cast("int")]
+
+
+def _coarser(at: Column | dict[str, Column], level: Column, digit: Column) -> tuple[Column, Column]:
+    """A lattice point without its digit, on the next coarser lattice.
+
+    That one is wider by the factor 3 + w at even resolutions and 2 - w at odd ones.
+    """
+    a, b = at["a"] - _step(digit, 0), at["b"] - _step(digit, 1)
+    return (_even(level, 2 * a + b, 3 * a - b) / 7).cast("long"), (_even(level, 3 * b - a, a + 2 * b) / 7).cast("long")
+
+
+def _parent(at: Column, level: Column) -> Column:
+    """Takes a lattice point's digit off and moves to the next coarser lattice."""
 
     def up(digit: Column) -> Column:
-        a, b = at["a"] - _step(digit, 0), at["b"] - _step(digit, 1)
-        return F.struct(
-            (_even(level, 2 * a + b, 3 * a - b) / 7).cast("long").alias("a"),
-            (_even(level, 3 * b - a, a + 2 * b) / 7).cast("long").alias("b"),
-            F.when(digit > 0, digit).otherwise(at["first"]).alias("first"),
-            F.concat(F.array(digit), at["digits"]).alias("digits"),
-        )
+        a, b = _coarser(at, level, digit)
+        first = F.when(digit > 0, digit).otherwise(at["first"])
+        return F.struct(a.alias("a"), b.alias("b"), first.alias("first"), F.concat(F.array(digit), at["digits"]).alias("digits"))
 
-    return _let(_numbers(digit_of)[remainder.cast("int")], up)
+    return _let(_digit_at(at, level), up)
 
 
-def _cell_at(face: Column, a: Column, b: Column) -> Column:
-    """Id text of the cell at lattice point (a, b) of a face."""
+def _frame_at(face: Column, at: Column | dict[str, Column]) -> Column:
+    """Base cell * 6 + turn at a face's point on the coarsest lattice; -1 where there is none."""
     lookup = [-1] * (20 * 25 * 7)
     for (f, i, j, digit), (cell, turn) in FRAMES.items():
         lookup[((f * 5 + i + 2) * 5 + j + 2) * 7 + digit] = cell * 6 + turn
+    place = ((face * 5 + at["a"] + 2) * 5 + at["b"] + 2) * 7 + at["first"]
+    return _numbers(lookup)[place.cast("int")]
+
+
+def _turned(frame: Column, digit: Column) -> Column:
+    """A face's digit as the id of its base cell has it."""
+    return _numbers(d for row in TURNED for d in row)[(frame % 6) * 7 + digit]
+
+
+def _id_text(frame: Column, path: Column) -> Column:
+    head = (1 << 59) | (RESOLUTION << 52) | ((1 << 3 * (15 - RESOLUTION)) - 1)
+    cell = F.shiftleft(F.floor(frame / 6).cast("long"), 45) + F.shiftleft(path, 3 * (15 - RESOLUTION)) + F.lit(head)
+    return F.when(frame >= 0, F.lower(F.hex(cell)))
+
+
+def _nearest_corner(u: Column, v: Column) -> Column:
+    """struct(far, a, b) of the lattice point nearest to u + v*w."""
+
+    def corner(i: int, j: int) -> Column:
+        a, b = F.floor(u) + i, F.floor(v) + j
+        da, db = u - a, v - b
+        return F.struct((da * da - da * db + db * db).alias("far"), a.alias("a"), b.alias("b"))
+
+    return F.array_min(F.array(*(corner(i, j) for i in (0, 1) for j in (0, 1))))
+
+
+def _cell_at(face: Column, a: Column, b: Column) -> Column:
+    """Id text of the cell at lattice point (a, b) of a face."""
     walk = F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"), F.lit(0).alias("first"), F.array().cast("array<int>").alias("digits"))
     walk = F.aggregate(_numbers(range(RESOLUTION, 0, -1)), walk, _parent)
 
     def text(at: Column) -> Column:
-        place = ((face * 5 + at["a"] + 2) * 5 + at["b"] + 2) * 7 + at["first"]
-        turned = _numbers(d for row in TURNED for d in row)
-        head = (1 << 59) | (RESOLUTION << 52) | ((1 << 3 * (15 - RESOLUTION)) - 1)
-
         def packed(frame: Column) -> Column:
-            path = F.aggregate(at["digits"], F.lit(0).cast("long"), lambda sum_, d: sum_ * 8 + turned[(frame % 6) * 7 + d])
-            cell = F.shiftleft(F.floor(frame / 6).cast("long"), 45) + F.shiftleft(path, 3 * (15 - RESOLUTION)) + F.lit(head)
-            return F.when(frame >= 0, F.lower(F.hex(cell)))
+            return _id_text(frame, F.aggregate(at["digits"], F.lit(0).cast("long"), lambda sum_, d: sum_ * 8 + _turned(frame, d)))
 
-        return _let(_numbers(lookup)[place.cast("int")], packed)
+        return _let(_frame_at(face, at), packed)
 
     return _let(walk, text)
 
@@ -242,18 +271,55 @@ def hex_cell(lat: Column, lng: Column) -> Column:
         return _let(_let(nearest, lattice), rounded)
 
     def rounded(at: Column) -> Column:
-        def corner(i: int, j: int) -> Column:
-            a, b = F.floor(at["a"]) + i, F.floor(at["b"]) + j
-            da, db = at["a"] - a, at["b"] - b
-            return F.struct((da * da - da * db + db * db).alias("far"), a.alias("a"), b.alias("b"))
-
-        nearest = F.array_min(F.array(*(corner(i, j) for i in (0, 1) for j in (0, 1))))
-        return _let(nearest, lambda c: _cell_at(at["face"], c["a"], c["b"]))
+        return _let(_nearest_corner(at["a"], at["b"]), lambda c: _cell_at(at["face"], c["a"], c["b"]))
 
     finite = F.abs(lat) + F.abs(lng) < float("inf")  # NaN counts as greater
     return F.when(finite, _let(point, on_face))
 
 
+def with_hex_cell(points: DataFrame, lat: str = "lat", lng: str = "lng", name: str = "h3_cell") -> DataFrame:
+    """`points` with the same cell as `hex_cell` gives, as column `name`.
+
+    Every step is a column of its own, which Spark compiles; on whole tables that is many times faster than
+    one nested expression. One-row generators cut the compiled code into methods short enough for the Java
+    machine to translate, and keep filters on the cell above its computation.
+    """
+    kept = [F.col(f"`{c}`") for c in points.columns if c != name]
+    at = {n: F.col(f"_cell_{n}") for n in "x y z near dots face u v corner a b digit first frame".split()}
+
+    def step(df: DataFrame, **values: Column) -> DataFrame:
+        return df.withColumns({f"_cell_{n}": value for n, value in values.items()})
+
+    def only(df: DataFrame, *values: Column) -> DataFrame:
+        return df.select(*kept, F.inline(F.array(F.struct(*values))))
+
+    y, x = F.radians(F.col(f"`{lat}`").cast("double")), F.radians(F.col(f"`{lng}`").cast("double"))
+    df = step(points, x=F.cos(y) * F.cos(x), y=F.cos(y) * F.sin(x), z=F.sin(y))
+    df = step(df, dots=F.array(*(_dot(at, [F.lit(float(v)) for v in PLANES[face][0]]) for face in reversed(range(20)))))
+    df = step(df, near=F.array_max(at["dots"]))
+    df = step(df, face=(20 - F.array_position(at["dots"], at["near"])).cast("int"))
+    u, v = (_dot(at, _plane(at["face"], axis)) / at["near"] * (STEPS / BASE_SPACING) for axis in (1, 2))
+    df = only(df, u.alias("_cell_u"), v.alias("_cell_v"), at["face"])
+    df = step(df, u=at["u"] + at["v"] / math.sqrt(3), v=at["v"] * 2 / math.sqrt(3))
+    df = step(df, corner=_nearest_corner(at["u"], at["v"]))
+    df = step(df, a=at["corner"]["a"], b=at["corner"]["b"], first=F.lit(0))
+    digits = []
+    for level in range(RESOLUTION, 0, -1):
+        digits.insert(0, F.col(f"_cell_digit{level}"))
+        df = step(df, **{f"digit{level}": _digit_at(at, F.lit(level))})
+        a, b = _coarser(at, F.lit(level), digits[0])
+        df = step(df, a=a, b=b, first=F.when(digits[0] > 0, digits[0]).otherwise(at["first"]))
+        if level % 2:
+            df = only(df, at["a"], at["b"], at["first"], at["face"], *digits)
+    df = step(df, frame=_frame_at(at["face"], at))
+    path = F.lit(0).cast("long")
+    for digit in digits:
+        path = path * 8 + _turned(at["frame"], digit)
+    finite = F.abs(F.col(f"`{lat}`").cast("double")) + F.abs(F.col(f"`{lng}`").cast("double")) < float("inf")
+    cell = F.when(finite, _id_text(at["frame"], path))
+    return only(df, cell.alias(name))
+
+
 def _homes() -> str:
     """By base cell * 8 + first digit: the faces that show that part of the base cell, where, and turned how."""
     shown: list[list[int]] = [[] for _ in range(128 * 8)]

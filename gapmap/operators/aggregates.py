@@ -47,7 +47,12 @@ def status_breakdown(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     With `by`, shares are within each group.  Statuses without rows are
     absent; no rows in, no rows out.
     """
-    out = breakdown_from_totals(status_totals(df, by), by)
+    return ordered_breakdown(status_totals(df, by), by)
+
+
+def ordered_breakdown(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The breakdown of `status_totals` rows, as `status_breakdown` gives it."""
+    out = breakdown_from_totals(totals, by)
     cols = [*by, "status_label", "bookings", "locations", "share_pct"]
     if not by:
         return out.orderBy(F.desc("bookings"), F.asc("status")).select(*cols)

@@ -7,8 +7,8 @@ the reason.  Both come from one classification so that together they hold
 every raw line exactly once.
 
 Everything is a narrow transformation (an input stored in fewer splits than
-there are cores is first spread over them), and the only Python step (the
-H3 cell) runs after the rows that are dropped have been filtered out.
+there are cores is first spread over them), and cells are computed only for
+the rows that are kept.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapmap.functions import columns as C
-from gapmap.functions.h3 import hex_cell
+from gapmap.functions.h3 import with_hex_cell
 from gapmap.sources.export import airport_column, require_columns
 
 CLEAN_COLUMNS = (
@@ -62,11 +62,11 @@ def weekday_mode(raw: DataFrame, column: str = "dayofweek") -> str:
     """'numeric' when every present weekday value is a plain number, else 'text'.
 
     Decided once for the whole column; an empty or all-missing column is
-    numeric.  It costs one scan of one column, which stops at the first
-    value that is not a number; pass the mode to the cleaning functions
-    where the format is known.
+    numeric.  It costs one scan of one column, whose few distinct values are
+    then judged; pass the mode to the cleaning functions where the format is
+    known.
     """
-    days = computed_once(raw.select(column), [], {"s": C.clean_text(F.col(column))})
+    days = computed_once(raw.select(column).distinct(), [], {"s": C.clean_text(F.col(column))})
     text = F.col("s").isNotNull() & C.finite(C.number_value(F.col("s"))).isNull()
     return NUMERIC if days.where(text).isEmpty() else TEXT
 
@@ -158,14 +158,10 @@ def classify_export(
     )
 
 
-def kept_rows(classified: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Cleaned bookings from a classified export, tagged with their H3 cell."""
-    kept = classified.where(F.col("reject_reason").isNull())
-    return kept.select(
-        *keep,
-        *CLEAN_COLUMNS[:-1],
-        hex_cell(F.col("lat"), F.col("lng")).alias("h3_cell"),
-    )
+def kept_rows(classified: DataFrame, keep: Sequence[str] = ("row_id",), cells: bool = True) -> DataFrame:
+    """Cleaned bookings from a classified export, tagged with their H3 cell unless `cells` is false."""
+    kept = classified.where(F.col("reject_reason").isNull()).select(*keep, *CLEAN_COLUMNS[:-1])
+    return with_hex_cell(kept) if cells else kept
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
@@ -184,15 +180,16 @@ def clean_bookings(
     day_mode: str = AUTO,
     lng_prefixes: Iterable[str] = C.DEFAULT_LNG_PREFIXES,
     keep: Sequence[str] = ("row_id",),
+    cells: bool = True,
 ) -> DataFrame:
     """The cleaned bookings table of a raw export.
 
     Columns: `keep` (row_id by default), then lat, lng, total_bookings,
-    booking_hour, day_name, status, airport_tag, h3_cell.  Repeated raw
-    lines stay repeated.
+    booking_hour, day_name, status, airport_tag, and h3_cell unless `cells`
+    is false.  Repeated raw lines stay repeated.
     """
     classified = classify_export(raw, day_mode, lng_prefixes, keep)
-    return kept_rows(classified, keep)
+    return kept_rows(classified, keep, cells)
 
 
 def quarantine(

@@ -15,16 +15,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapmap.functions.h3 import hex_cell, hex_neighbor_centers
+from gapmap.functions.h3 import hex_neighbor_centers, with_hex_cell
 from gapmap.storage import shared_root
 
 HOT_NORM = 0.25
 
 
+def neighbours(cells: DataFrame) -> DataFrame:
+    """(src, dst) of each cell and the cells that share an edge with it, whether listed or not."""
+    beside = cells.select(F.col("h3_cell").alias("src"), F.inline(hex_neighbor_centers(F.col("h3_cell"))))
+    return with_hex_cell(beside, name="dst").select("src", "dst")
+
+
 def hot_links(hot: DataFrame) -> DataFrame:
     """(src, dst) pairs of hot cells that share an edge, both directions."""
-    beside = hot.select(F.col("h3_cell").alias("src"), F.explode(hex_neighbor_centers(F.col("h3_cell"))).alias("centre"))
-    nbrs = beside.select("src", hex_cell(F.col("centre.lat"), F.col("centre.lng")).alias("dst"))
+    nbrs = neighbours(hot)
     linked = nbrs.join(hot.select(F.col("h3_cell").alias("dst")), "dst")
     return linked.select("src", "dst").unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 

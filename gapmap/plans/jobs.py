@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapmap.functions import columns as C
-from gapmap.functions.h3 import hex_cell
+from gapmap.functions.h3 import with_hex_cell
 from gapmap.operators import aggregates as A
 from gapmap.operators import cells as CELLS
 from gapmap.operators import cleaning as CL
 from gapmap.operators import drilldown as DD
 from gapmap.operators import files as FILES
+from gapmap.operators import hotspots as HOT
 from gapmap.operators import regions as REG
 from gapmap.operators import requests as REQ
+from gapmap.operators import sessions as SES
 from gapmap.operators.filtering import default_filter, filter_bookings
 from gapmap.sources import export as SRC
-from gapmap.sources.snapshot import CleanSnapshot, LineSnapshot
-from gapmap.storage import read_table, run_folder, shared_root, table_path, write_and_reload
+from gapmap.sources.snapshot import CleanSnapshot, LineHistory, LineSnapshot
+from gapmap.storage import lasting_root, read_table, run_folder, table_path, write_and_reload
 
 EXPORT = "demand_export"
 EXPORT_NAMED = "demand_export_named"
@@ -38,14 +40,14 @@ def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT)
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly export cleaned: unmet-demand lines only, typed, with their H3 cell."""
-    return CL.clean_bookings(raw_export(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, cells: bool = True) -> DataFrame:
+    """The hourly export cleaned: unmet-demand lines only, typed, with their H3 cell if wanted."""
+    return CL.clean_bookings(raw_export(spark, data_dir), cells=cells)
 
 
-def filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered(spark: SparkSession, data_dir: str, cells: bool = True) -> DataFrame:
     """The dashboard's opening view of the cleaned export."""
-    return default_filter(cleaned(spark, data_dir))
+    return default_filter(cleaned(spark, data_dir, cells))
 
 
 # --- raw column rules, one row per raw line -------------------------------
@@ -187,8 +189,8 @@ def clean_csv_export(spark: SparkSession, first: str, second: str) -> DataFrame:
 
 
 def snapshot_folder(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Where the snapshot of a data folder lives: the same for every call."""
-    return os.path.join(shared_root(spark), "gapmap", f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+    """Where the snapshot of a data folder lives: the same for every call and session."""
+    return os.path.join(lasting_root(spark), "gapmap", f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -203,6 +205,12 @@ def upsert_snapshot(spark: SparkSession, data_dir: str, folder: str | None = Non
     return snap.merge(raw_export(spark, data_dir))
 
 
+def booking_line_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Add the export's files to the stored history and return every line version with the time it held."""
+    history = LineHistory(spark, folder or snapshot_folder(spark, "line-history", data_dir))
+    return write_and_reload(history.merge(raw_export(spark, data_dir)), run_folder(spark, "line-history"))
+
+
 # --- filtered views and aggregates ------------------------------------------
 
 
@@ -224,12 +232,12 @@ def filter_bookings_example(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, lines and share per failure status in the opening view, largest first."""
-    return A.status_breakdown(filtered(spark, data_dir))
+    return A.status_breakdown(filtered(spark, data_dir, cells=False))
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline total, its label and the failure status losing the most bookings."""
-    return A.kpis(filtered(spark, data_dir))
+    return A.kpis(filtered(spark, data_dir, cells=False))
 
 
 NO_MATCH_DAYS = ("Funday",)
@@ -248,27 +256,27 @@ def kpis_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakdown_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status breakdown within each weekday."""
-    return A.status_breakdown(filtered(spark, data_dir), by=("day_name",))
+    return A.status_breakdown(filtered(spark, data_dir, cells=False), by=("day_name",))
 
 
 def breakdown_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status breakdown within each hour of the day."""
-    return A.status_breakdown(filtered(spark, data_dir), by=("booking_hour",))
+    return A.status_breakdown(filtered(spark, data_dir, cells=False), by=("booking_hour",))
 
 
 def top_gap_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure status losing the most bookings in each hour, to schedule supply by hour."""
-    return A.top_gap_per(filtered(spark, data_dir), "booking_hour", "hour_bookings").drop("color")
+    return A.top_gap_per(filtered(spark, data_dir, cells=False), "booking_hour", "hour_bookings").drop("color")
 
 
 def hour_day_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmet bookings per weekday (rows) and hour (columns h00..h23) for a time heatmap."""
-    return A.hour_day_matrix(filtered(spark, data_dir))
+    return A.hour_day_matrix(filtered(spark, data_dir, cells=False))
 
 
 def airport_mode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals under airport modes All, Yes and No (case-sensitive flags make Yes + No < All)."""
-    return A.airport_mode_totals(filtered(spark, data_dir))
+    return A.airport_mode_totals(filtered(spark, data_dir, cells=False))
 
 
 def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +310,7 @@ def hex_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     lat, lng = C.split_location(F.col("Location"))
     points = raw.select(lat.alias("lat"), lng.alias("lng")).where(F.col("lat").isNotNull())
     counted = points.groupBy("lat", "lng").agg(F.count(F.lit(1)).alias("rows"))
-    return counted.select("lat", "lng", hex_cell(F.col("lat"), F.col("lng")).alias("h3_cell"), "rows")
+    return with_hex_cell(counted).select("lat", "lng", "h3_cell", "rows")
 
 
 def cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +371,7 @@ def approx_distinct_locations_per_cell(spark: SparkSession, data_dir: str) -> Da
 
 def approx_location_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of per-point unmet bookings, showing how concentrated demand is."""
-    return CELLS.point_total_quantiles(filtered(spark, data_dir))
+    return CELLS.point_total_quantiles(filtered(spark, data_dir, cells=False))
 
 
 def unmet_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +386,11 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return REG.hotspot_regions(styled)
 
 
+def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occupied cell and hour, how far the unmet bookings around it exceed what is usual (Gi* score)."""
+    return HOT.significant_hotspots(filtered(spark, data_dir))
+
+
 # --- clicks and requests --------------------------------------------------------
 
 
@@ -398,12 +411,12 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakdown_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status breakdown of every submitted filter, in one batch."""
-    return REQ.breakdown_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir))
+    return REQ.breakdown_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir, cells=False))
 
 
 def kpis_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of every submitted filter, in one batch."""
-    return REQ.kpis_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir))
+    return REQ.kpis_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir, cells=False))
 
 
 def cell_density_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +429,12 @@ def drill_down_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return REQ.drill_down_by_request(read_table(spark, data_dir, "filter_requests"), cleaned(spark, data_dir))
 
 
+def session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each map click showed under the filter that its session had set at that moment."""
+    probes, requests = (read_table(spark, data_dir, name) for name in ("map_probes", "filter_requests"))
+    return SES.replay_sessions(probes, requests, cleaned(spark, data_dir))
+
+
 # --- export files -----------------------------------------------------------------
 
 

@@ -40,6 +40,15 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder itself, which later sessions find again.
+
+    Spark gives each session a folder of its own below it, named at random.
+    """
+    own = shared_root(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(own.rstrip("/"))
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job `name` under the shared root."""
     return os.path.join(shared_root(spark), "gapmap", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gapmap.functions.h3 import with_hex_cell
 from gapmap.operators.aggregates import kpis_from_totals
 from gapmap.operators.cleaning import NUMERIC, classify_export, kept_rows, rejected_rows
 from gapmap.operators.drilldown import CELL_BREAKDOWN_COLUMNS
@@ -159,13 +160,10 @@ def probe_drill_down_stream(
     per-cell breakdown is settled once, so micro-batches read it instead of
     recomputing the bookings behind it.
     """
-    from gapmap.functions.h3 import hex_cell
     from gapmap.storage import settled
 
     cell_breakdown = settled(cell_breakdown)
-    located = probes.dropDuplicates(["probe_id"]).select(
-        "probe_id", hex_cell(F.col("lat"), F.col("lng")).alias("h3_cell")
-    )
+    located = with_hex_cell(probes.dropDuplicates(["probe_id"]))
     answers = located.where(F.col("h3_cell").isNotNull()).join(cell_breakdown, "h3_cell").select(
         "probe_id", *CELL_BREAKDOWN_COLUMNS
     )

@@ -20,7 +20,7 @@ def test_breakdown_scan_is_pruned(spark, small_dir):
 def test_hex_cell_runs_after_the_row_filter(spark, small_dir):
     plan = _plan(jobs.cleaned(spark, small_dir))
     lines = plan.splitlines()
-    index = next(i for i, l in enumerate(lines) if "h3_cell" in l and "Project" in l)
+    index = next(i for i, l in enumerate(lines) if "h3_cell" in l and "Generate" in l)
     assert any("Filter" in l for l in lines[index + 1 :])
     assert "Python" not in plan
 
