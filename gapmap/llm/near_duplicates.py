@@ -2,8 +2,9 @@
 
 Texts with equal shingle sets are one node. Nodes that agree in a whole band of their signatures share a
 bucket. Instead of comparing all pairs of a bucket, every member is first compared with the member that
-is most central, which joins most groups at once. Only members that are still apart from the rest of
-their bucket are then compared with it, block by block.
+is most central, which joins most groups at once. Members still apart from the rest of their bucket then
+try the most similar member of each other group. What remains apart is compared block by block, and a
+block gives only the links that join groups. So the pairs handed on never outgrow the members.
 
 A comparison reads both signatures batch by batch and gives up as soon as the posterior probability of
 the wanted similarity falls under `MISS`. Pairs that last are verified on their full shingle sets.
@@ -11,7 +12,7 @@ the wanted similarity falls under `MISS`. Pairs that last are verified on their
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -28,8 +29,9 @@ from gapmap.storage import run_folder, write_and_reload
 BANDS, ROWS = 24, 6
 #: Minimum hashes compared before the next look at the posterior, and the chance of giving up wrongly.
 BATCH, MISS = 16, 1e-5
-#: Members of a bucket compared at a time with as many others; smaller buckets are paired directly.
-BLOCK = 64
+#: Members of a bucket compared at a time with four times as many others, and the bytes of a shingle set
+#: that count as one more member.
+BLOCK, SET_BYTES = 64, 1 << 14
 #: Marks the texts whose full sets a verification needs, as a set of this many bits.
 MARK_BITS = 24
 
@@ -104,17 +106,17 @@ class _Comparison:
 
         return self._with_both(pairs, self.nodes.select("node", "signature"), "signature").mapInArrow(prune, "a binary, b binary")
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        n, similarity = self.shingle_words, round(100 * self.similarity)
-        pairs = write_and_reload(pairs, run_folder(pairs.sparkSession, "candidates"))
-        ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-        wanted = self.nodes.join(ends, "node", "left_semi").select(F.expr("mark div 64").alias("word"), F.expr("shiftleft(1L, mark % 64)").alias("bit"))
+    def full_sets(self, wanted: DataFrame) -> DataFrame:
+        """(node, shingles) of the wanted nodes, and of a few more, from their whole texts."""
+        n = self.shingle_words
+        wanted = self.nodes.join(wanted.select("node").distinct(), "node", "left_semi")
+        wanted = wanted.select(F.expr("mark div 64").alias("word"), F.expr("shiftleft(1L, mark % 64)").alias("bit"))
         words = wanted.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect()  # at most 2**MARK_BITS bits
         marks = np.zeros((1 << MARK_BITS) // 64, dtype=np.int64)
         marks[[w["word"] for w in words]] = [w["bits"] for w in words]
-        marked = pairs.sparkSession.sparkContext.broadcast(np.unpackbits(marks.view(np.uint8), bitorder="little").astype(bool))
+        marked = wanted.sparkSession.sparkContext.broadcast(np.unpackbits(marks.view(np.uint8), bitorder="little").astype(bool))
 
-        def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 numbers = batch.column(1).to_pylist()
                 found = []
@@ -127,6 +129,12 @@ class _Comparison:
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], ["node", "shingles"])
                         found = []
 
+        return self.texts.mapInArrow(read, "node binary, shingles binary")
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        similarity = round(100 * self.similarity)
+        pairs = write_and_reload(pairs, run_folder(pairs.sparkSession, "candidates"))
+
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 linked = []
@@ -137,7 +145,7 @@ class _Comparison:
                     linked.append(100 * common >= similarity * (len(a) + len(b) - common))
                 yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-        sets = self.texts.mapInArrow(full_sets, "node binary, shingles binary")
+        sets = self.full_sets(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))))
         links = self._with_both(pairs, sets, "shingles").mapInArrow(verify, "a binary, b binary")
         return write_and_reload(links.distinct(), run_folder(pairs.sparkSession, "links"))
 
@@ -201,20 +209,22 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     links = comparison.links(stars.select(*_pair(F.col("node"), F.col("centre"))).distinct())
     groups = connected_components(links)
 
-    # members of one bucket that are still apart
-    placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).where("members > 2")
-    shares = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("share"))
-    mains = shares.groupBy("key").agg(F.max(F.struct("share", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = placed.join(mains.select("key", F.col("main.component").alias("main")), "key")
-    apart = write_and_reload(apart, run_folder(spark, "apart"))
-    few = apart.where(F.col("members") <= BLOCK)
-    others = few.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    direct = few.where("component != main").join(others, "key").where("component != other_component")
-    rest = comparison.pruned(direct.select(*_pair(F.col("node"), F.col("other"))).distinct())
-    many = apart.where(F.col("members") > BLOCK).join(nodes.select("node", "signature"), "node")
-    rest = rest.unionByName(_compare_blocks(many, similarity)).distinct()
-    more = comparison.verified(rest)
-    groups = connected_components(links.unionByName(more))
+    def still_apart(groups: DataFrame) -> DataFrame:
+        """Buckets whose members are not all in one group, with the largest group of each."""
+        placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).where("members > 2")
+        shares = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("share"))
+        mains = shares.groupBy("key").agg(F.max(F.struct("share", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+        apart = placed.join(mains.select("key", F.col("main.component").alias("main")), "key").select("key", "node", "component", "main")
+        return write_and_reload(apart, run_folder(spark, "apart"))
+
+    signatures = nodes.select("node", "signature")
+    closest = _compare_blocks(still_apart(groups).join(signatures, "node"), _closest(similarity))
+    links = links.unionByName(comparison.verified(closest.distinct()))
+    apart = still_apart(connected_components(links))
+    if not apart.isEmpty():
+        sets = comparison.full_sets(apart).dropDuplicates(["node"])
+        links = links.unionByName(_compare_blocks(apart.join(signatures, "node").join(sets, "node"), _joining(similarity)))
+    groups = connected_components(links)
 
     labelled = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -237,23 +247,92 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     return keyed.join(kept.select("_copy"), "_copy", "left_semi").dropDuplicates(["_copy"]).drop("_copy")
 
 
-def _compare_blocks(members: DataFrame, similarity: float) -> DataFrame:
-    """Promising pairs between the members of a bucket outside its main component and all others."""
-    needed = _batches_needed(similarity)
+def _compare_blocks(members: DataFrame, compare: Callable[[pa.Array, pa.Array], list[tuple[bytes, bytes]]]) -> DataFrame:
+    """Pairs that `compare` finds between members outside their bucket's main group and all others."""
+    columns = [c for c in ("node", "component", "signature", "shingles") if c in members.columns]
+    weight = 1 + F.length("shingles") / SET_BYTES if "shingles" in columns else None
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch.column(0), batch.column(1)):
-                (names, parts, own), (others, other_parts, theirs) = (
-                    (side.values.field(0).to_pylist(), side.values.field(1).to_pylist(), _read_signatures(side.values.field(2))) for side in (left, right)
-                )
-                i, j = np.nonzero(np.array(parts, dtype=object)[:, None] != np.array(other_parts, dtype=object))
-                found = _promising(own[i], theirs[j], needed)
-                pairs = [sorted((names[i[k]], others[j[k]])) for k in found]
+            for strays, others in zip(batch.column(0), batch.column(1)):
+                pairs = [sorted(pair) for pair in compare(strays.values, others.values)]
                 if pairs:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*pairs)], ["a", "b"])
 
-    columns = ["node", "component", "signature"]
-    strays = in_blocks(members.where("component != main"), ["key"], "node", columns, BLOCK).withColumnRenamed("members", "strays")
-    pairs = strays.join(in_blocks(members, ["key"], "node", columns, 4 * BLOCK), "key")
-    return pairs.select("strays", "members").mapInArrow(compare, "a binary, b binary")
+    strays = in_blocks(members.where("component != main"), ["key"], "node", columns, BLOCK, weight).withColumnRenamed("members", "strays")
+    blocks = strays.join(in_blocks(members, ["key"], "node", columns, 4 * BLOCK, weight), "key")
+    return blocks.select("strays", "members").mapInArrow(run, "a binary, b binary")
+
+
+def _promising_pairs(strays: pa.Array, others: pa.Array, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(stray, other, agreeing hashes) of pairs from different groups that may be as similar as wanted."""
+    parts, own = zip(*((np.array(side.field(1).to_pylist(), dtype=object), _read_signatures(side.field(2))) for side in (strays, others)))
+    i, j = np.nonzero(parts[0][:, None] != parts[1])
+    found = _promising(own[0][i], own[1][j], needed)
+    i, j = i[found], j[found]
+    return i, j, (own[0][i] == own[1][j]).sum(axis=1)
+
+
+def _closest(similarity: float):
+    """Finds the most promising member of each other group for every stray."""
+    needed = _batches_needed(similarity)
+
+    def compare(strays: pa.Array, others: pa.Array) -> list[tuple[bytes, bytes]]:
+        names, other_names, groups = strays.field(0).to_pylist(), others.field(0).to_pylist(), others.field(1).to_pylist()
+        i, j, agreeing = _promising_pairs(strays, others, needed)
+        best: dict[tuple[int, bytes], int] = {}
+        for k in np.argsort(agreeing, kind="stable"):
+            best[i[k], groups[j[k]]] = j[k]
+        return [(names[a], other_names[b]) for (a, _), b in best.items()]
+
+    return compare
+
+
+def _joining(similarity: float):
+    """Finds links between full shingle sets, but only those that join groups not yet joined by another."""
+    needed, percent = _batches_needed(similarity), round(100 * similarity)
+
+    def compare(strays: pa.Array, others: pa.Array) -> list[tuple[bytes, bytes]]:
+        i, j, _ = _promising_pairs(strays, others, needed)
+        if not len(i):
+            return []
+        (rows, i), (columns, j) = np.unique(i, return_inverse=True), np.unique(j, return_inverse=True)
+        sides = [side.take(pa.array(chosen)) for side, chosen in ((strays, rows), (others, columns))]
+        sets = [[np.frombuffer(s, dtype=np.uint64) for s in side.field(3).to_pylist()] for side in sides]
+        common, (a, b) = _common(*sets), (np.array([len(s) for s in side]) for side in sets)
+        linked = 100 * common >= percent * (a[:, None] + b - common)
+        names, groups = zip(*((side.field(0).to_pylist(), side.field(1).to_pylist()) for side in sides))
+        joined: dict[bytes, bytes] = {}
+
+        def group(of: bytes) -> bytes:
+            while of in joined:
+                of = joined[of]
+            return of
+
+        links = []
+        for x, y in zip(*(side[linked[i, j]] for side in (i, j))):
+            one, other = group(groups[0][x]), group(groups[1][y])
+            if one != other:
+                joined[one] = other
+                links.append((names[0][x], names[1][y]))
+        return links
+
+    return compare
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray], width: int = 1 << 14) -> np.ndarray:
+    """How many elements each set on the left shares with each one on the right."""
+    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)), dtype=np.int64)
+    for first in range(0, len(known), width):
+        part = known[first : first + width]
+        marks = []
+        for side in (left, right):
+            held = np.zeros((len(side), len(part)), dtype=np.float32)
+            for row, elements in enumerate(side):
+                elements = elements[np.searchsorted(elements, part[0]) : np.searchsorted(elements, part[-1], side="right")]
+                places = np.searchsorted(part, elements)
+                held[row, places[part[places] == elements]] = 1
+            marks.append(held)
+        common += (marks[0] @ marks[1].T).astype(np.int64)
+    return common
