@@ -6,8 +6,8 @@ backoff distribution, which both models have in common and which counts in how m
 word occurs, not how often. Both models back off with the same weight, so a word or pair that neither
 knows speaks for neither. Only their ratio is used, so the ratings need not add up to one.
 
-Texts are judged by the mean log-likelihood ratio over all words and over the most toxic passage. A
-logistic curve turns both into a score. It is fitted on texts that the models have not seen, which also
+Texts are judged by the mean log-likelihood ratio over all words, over the most toxic passage, and of the
+most toxic word alone. A logistic curve turns both into a score. It is fitted on texts that the models have not seen, which also
 pick the discount.
 
 Words, pairs and contexts are counted exactly, by 64-bit hashes. The models are sorted files that workers
@@ -19,7 +19,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +31,12 @@ from gapmap.storage import run_folder, write_and_reload
 
 #: Discounts to choose from. A small corpus needs a small one; a large one silences chance finds.
 DISCOUNTS = (0.9, 3.0, 9.0)
-#: The same for pairs of words, which are rarer and so more often chance finds.
-PAIR_DISCOUNTS = (4.0, 16.0, 64.0)
+#: The same for pairs of words, which are rarer and so more often chance finds; the last one leaves none.
+PAIR_DISCOUNTS = (4.0, 32.0, 1e9)
 #: Words in a passage.
 PASSAGE = 8
+#: Numbers that a text is judged by.
+EVIDENCE = 4
 #: One in so many labelled ids fits the curve instead of the models, up to CURVE_ROWS; all others are counted.
 CURVE_FOLD, CURVE_ROWS = 6, 15_000
 #: Rows of a model that pass through the driver at a time, about.
@@ -76,7 +77,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _COUNTS.split(", ")])
 
 
-@lru_cache(maxsize=8)
 def _open(name: str) -> np.ndarray:
     return np.load(SparkFiles.get(name), mmap_mode="r")
 
@@ -209,8 +209,8 @@ def log_ratios(words: Words, lookups: tuple[Lookup, Lookup], scales: list[Scale]
 
 
 def _evidence(lookups: tuple[Lookup, Lookup], scales: list[Scale], texts: pa.Array) -> np.ndarray:
-    """Per text and scale: mean log ratio of all words, that of the most toxic passage, and log(1 + words)."""
-    out = np.zeros((len(texts), len(scales), 3))
+    """Per text and scale: mean log ratio of all words, that of the most toxic passage, the highest of any word, and log(1 + words)."""
+    out = np.zeros((len(texts), len(scales), EVIDENCE))
     for at, words in hash_words(texts, ALPHANUMERIC):
         for i, known in enumerate(log_ratios(words, lookups, scales)):
             out[at : at + len(words), i] = _judge(words, known)
@@ -219,7 +219,7 @@ def _evidence(lookups: tuple[Lookup, Lookup], scales: list[Scale], texts: pa.Arr
 
 def _judge(words: Words, known: np.ndarray) -> np.ndarray:
     """The evidence of each text, from the log ratios of its words."""
-    out = np.zeros((len(words), 3))
+    out = np.zeros((len(words), EVIDENCE))
     text = np.repeat(np.arange(len(words)), np.diff(words.bounds))
     for back in range(1, min(PASSAGE, len(known))):  # a word speaks once in a passage, however often repeated
         known[back:][(words.hashes[back:] == words.hashes[:-back]) & (text[back:] == text[:-back])] = 0
@@ -238,7 +238,8 @@ def _judge(words: Words, known: np.ndarray) -> np.ndarray:
     means = (sums[end] - sums[start]) / PASSAGE  # a short text has less evidence than a full passage
     out[some, 0] = (sums[words.bounds[1:]] - sums[first])[some] / counts[some]
     out[some, 1] = np.maximum.reduceat(means, (np.cumsum(passages) - passages)[some])
-    out[some, 2] = np.log1p(counts[some])
+    out[some, 2] = np.maximum.reduceat(known, first[some])
+    out[some, 3] = np.log1p(counts[some])
     return out
 
 
@@ -247,16 +248,20 @@ def _probability(evidence: np.ndarray, curve: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """Logistic regression by Newton's method: its log loss, and the coefficients with the constant last."""
+    """Logistic regression by Newton's method: its log loss, and the coefficients with the constant last.
+
+    Both classes weigh the same, however few toxic texts there are, so that they are not overlooked.
+    """
+    weights = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     x = np.column_stack([evidence, np.ones(len(evidence))])
     curve = np.zeros(x.shape[1])
     penalty = np.diag([0.01] * evidence.shape[1] + [1e-6])
     for _ in range(30):
         p = _probability(evidence, curve)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (p - labels) + penalty @ curve)
+        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (weights * (p - labels)) + penalty @ curve)
         curve -= step / max(1.0, np.abs(step).max() / 5)
     p = _probability(evidence, curve)
-    return float(-np.log(np.where(labels == 1, p, 1 - p)).mean()), curve
+    return float(-(weights * np.log(np.where(labels == 1, p, 1 - p))).mean()), curve
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text"):
@@ -287,10 +292,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str, id_col
         return pa.array(list(_evidence(lookups, scales, texts).reshape(len(texts), -1)), pa.list_(pa.float64()))
 
     rows = texts.join(F.broadcast(fold), "id").select("label", evidence("text").alias("evidence")).toArrow()
-    truth, seen = rows["label"].to_numpy(), np.array(rows["evidence"].to_pylist()).reshape(-1, len(scales), 3)
+    truth, seen = rows["label"].to_numpy(), np.array(rows["evidence"].to_pylist()).reshape(-1, len(scales), EVIDENCE)
     if len(np.unique(truth)) < 2:
         share = float(truth.mean()) if len(truth) else 0.0
-        return lookups, scales[0], np.array([0, 0, 0, np.log((share + 1e-12) / (1 - share + 1e-12))])
+        return lookups, scales[0], np.array([0.0] * EVIDENCE + [np.log((share + 1e-12) / (1 - share + 1e-12))])
     curves = [_fit_curve(seen[:, i], truth) for i in range(len(scales))]
     best = min(range(len(curves)), key=lambda i: curves[i][0])
     return lookups, scales[best], curves[best][1]
