@@ -9,6 +9,7 @@ return the written table.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -26,10 +27,12 @@ from gapmap.operators import hotspots as HOT
 from gapmap.operators import regions as REG
 from gapmap.operators import requests as REQ
 from gapmap.operators import sessions as SES
+from gapmap.operators import trends as TR
+from gapmap.operators import waiting as WAIT
 from gapmap.operators.filtering import default_filter, filter_bookings
 from gapmap.sources import export as SRC
 from gapmap.sources.snapshot import CleanSnapshot, LineHistory, LineSnapshot
-from gapmap.storage import lasting_root, read_table, run_folder, table_path, write_and_reload
+from gapmap.storage import lasting_root, read_table, run_folder, settled, table_path, write_and_reload
 
 EXPORT = "demand_export"
 EXPORT_NAMED = "demand_export_named"
@@ -391,6 +394,26 @@ def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return HOT.significant_hotspots(filtered(spark, data_dir))
 
 
+def driver_waiting_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten places for idle drivers to wait, as near to the unmet bookings as possible."""
+    return WAIT.waiting_points(filtered(spark, data_dir, cells=False))
+
+
+def weekly_cell_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmet bookings per cell and week with corrections applied, and the change from week to week."""
+    return TR.weekly_cell_trend(settled(TR.dated_lines(raw_export(spark, data_dir))))
+
+
+def forecast_unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the coming week's forecast per cell and hour; return that of the last known week beside what came true."""
+    lines = settled(TR.dated_lines(raw_export(spark, data_dir)))
+    latest = lines.agg(F.max("date")).first()[0]
+    if latest:
+        coming = TR.forecast_week(lines, latest + dt.timedelta(days=1))
+        write_and_reload(coming, run_folder(spark, "forecast"))
+    return TR.backtest(lines)
+
+
 # --- clicks and requests --------------------------------------------------------
 
 
