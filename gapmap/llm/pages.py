@@ -15,6 +15,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,9 +38,17 @@ AROUND = set(
     "contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo promoted "
     "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may follow such a word in a class, as in `share-buttons`, and words before it that make it
+#: mean the opposite or something else, as in `has-sidebar`.
+PARTS = set("area bar block box button buttons container form group inner item items link links list section slot title unit wrap wrapper".split())
+PARTS |= set("article articles content header main post posts primary stories story text top".split()) | AROUND
+REMARKS = set("has is no not with without".split())
 #: An element that a new one of the same group ends, if it was left open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT_BLOCKS = {"p", *HEADINGS}
+#: Elements nested deeper than this count as part of the one at this depth.
+DEPTH = 100
 
 #: Share of pages with the same text in a node from which the node is template, and pages needed to tell.
 CONSTANT, ENOUGH_PAGES = 0.5, 4
@@ -54,38 +63,63 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _marks_surroundings(names: str) -> bool:
+    """Whether a class, id or role says that an element surrounds the article."""
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        first = next((i for i, word in enumerate(words) if word in AROUND), None)
+        if first is not None and PARTS.issuperset(words[first + 1 :]) and REMARKS.isdisjoint(words[:first]):
+            return True
+    return False
+
+
+def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """(text, the tag or comment after it) from start to end. A tag that is never closed ends the text."""
+    at, last, token = 0, page.rfind(">") + 1, None
+    for token in _TOKEN.finditer(page, 0, last):  # up to there every tag finds an end, so none is searched in vain
+        yield page[at : token.start()], token
+        at = token.end()
+    cut_off = token and (token[0].startswith("<!--") and not token[0].endswith("-->") or token[1] and not re.search(r"</\w+\s*>$", token[0]))
+    yield "" if cut_off and at == last else re.split(r"<[a-zA-Z/!?]", page[at:], maxsplit=1)[0], None
+
+
 def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """(path of elements, text) of every block of text in page order, without what surrounds articles."""
-    path: list[tuple[str, str, bool]] = []  # tag, label, whether it is outside every article
+    path: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, label, whether it is outside every article, or inside one
+    opened: Counter[str] = Counter()
     words: list[str] = []
-    at = 0
 
     def block() -> Iterator[tuple[tuple[str, ...], str]]:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
-        if text and not any(around for _, _, around in path):
-            yield tuple(label for _, label, _ in path), text
+        if text and not path[-1][2]:
+            yield tuple(label for _, label, _, _ in path[1 : DEPTH + 1]), text
 
-    for token in _TOKEN.finditer(page):
-        words.append(page[at : token.start()])
-        at = token.end()
+    def close() -> str:
+        opened[path[-1][0]] -= 1
+        return path.pop()[0]
+
+    for text, token in _tokens(page):
+        words.append(text)
+        if token is None:
+            break
         closing, tag = token.group(2), (token.group(3) or "").lower()
         if not tag or tag in INLINE:
             words.append(" " if tag == "br" else "")
             continue
         yield from block()
         if closing:
-            if any(open_tag == tag for open_tag, _, _ in path):
-                while path.pop()[0] != tag:
+            if opened[tag]:
+                while close() != tag:
                     pass
         elif tag not in VOID:
-            while path and (path[-1][0] in TEXT_BLOCKS or path[-1][0] in ENDS.get(tag, ())):
-                path.pop()
+            while path[-1][0] in TEXT_BLOCKS or path[-1][0] in ENDS.get(tag, ()):
+                close()
             names = " ".join("".join(found) for found in _NAMES.findall(token.group(4)))
-            inside = any(open_tag in ("article", "main") for open_tag, _, _ in path)
-            around = tag in SKIPPED or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and not AROUND.isdisjoint(re.split(r"[^a-z]+", names.lower()))
-            path.append((tag, f"{tag} {re.sub('[0-9]+', '', names)}".strip(), around))
-    words.append(page[at:])
+            _, _, around, inside = path[-1]
+            around |= tag in SKIPPED or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and _marks_surroundings(names)
+            path.append((tag, f"{tag} {re.sub('[0-9]+', '', names)}".strip(), around, inside or tag in ("article", "main")))
+            opened[tag] += 1
     yield from block()
 
 
@@ -154,7 +188,7 @@ def content_paths(wrapper: list) -> set[tuple[str, ...]]:
 
     That part is a whole article, or else the whole main element, where the page has one. Headings and
     paragraphs that stand beside the way to it belong to it. Inside an article, copies may share much of
-    their text: only what all pages share is template there, and the title never is.
+    their text: only what all pages share is template there, and headings never are.
     """
 
     def tag(node: list) -> str:
@@ -185,7 +219,7 @@ def content_paths(wrapper: list) -> set[tuple[str, ...]]:
         node, at, inside = below.pop()
         if varying(node, inside):
             found.add(at)
-        elif inside and tag(node) == "h1":
+        elif inside and tag(node) in HEADINGS:
             titles.add(at)
         below += [(child, (*at, child[0]), inside or tag(child) == "article") for child in node[1]]
     return found | titles if found else found
@@ -242,4 +276,6 @@ def extract_articles(pages: DataFrame, url_column: str = "url", html_column: str
             texts.append("\n\n".join(chosen))
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("_host", host).join(merged, "_host", "left").withColumn("text", article(source, F.col("_tree"))).drop("_host", "_tree")
+    own, tree = ("_" * (1 + max(map(len, pages.columns))) + name for name in ("host", "tree"))  # names that no column has
+    known_hosts = merged.select(F.col("_host").alias(own), F.col("_tree").alias(tree))
+    return pages.withColumn(own, host).join(known_hosts, own, "left").withColumn("text", article(source, F.col(tree))).drop(own, tree)

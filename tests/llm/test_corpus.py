@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -185,6 +186,36 @@ def test_articles_keep_headings_and_leads(spark):
         assert got["plain", i] == f"Title {i}\n\n{prose(i)}"
 
 
+def test_articles_keep_what_only_looks_like_surroundings(spark):
+    page = (
+        "<body><div class='content has-sidebar'><article><h1>Title {0}</h1><p>{1}</p><h2>Summary</h2><div class='related-quote'>Quote {0}</div>"
+        "<p>End {0}</p><div class='comment-list'>nice {0}</div></article></div><div class='sidebar'>s{0}</div></body>"
+    )
+    rows = [(i, "http://h.org/", page.format(i, prose(i)), f"own{i}") for i in range(8)]
+    found = pages.extract_articles(table(spark, rows, "page_id int, url string, html string, _host string")).collect()
+    for row in found:
+        i = row["page_id"]
+        assert row["text"] == f"Title {i}\n\n{prose(i)}\n\nSummary\n\nQuote {i}\n\nEnd {i}" and row["_host"] == f"own{i}"
+
+
+def test_malformed_pages_are_read_in_time(spark):
+    cases = {
+        "<div>" * 5000 + "deep": "deep",
+        "before " + "<a " * 100_000: "before",
+        "<p>text<!-- a > b": "text",
+        "<p>text<script>if (a > b) c": "text",
+        "<p>1 < 2 and 3 > 2": "1 < 2 and 3 > 2",
+        "<p>end</p><! " + "<! " * 50_000: "end",
+    }
+    rows = [(i, f"http://host{i}.org", page) for i, page in enumerate(cases)]
+    begin = time.monotonic()
+    for i, text in enumerate(cases.values()):
+        assert " ".join(t for _, t in pages.read_blocks(rows[i][2])) == text
+    assert time.monotonic() - begin < 10
+    got = {r["id"]: r["text"] for r in pages.extract_articles(table(spark, rows, "id int, url string, html string")).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxic"])
 def test_classifiers_on_unseen_texts(spark, kind):
     marked = "### " if kind == "quality" else "vilebad "
