@@ -40,15 +40,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
-def in_blocks(rows: DataFrame, keys: list[str], node: str, columns: list[str], size: int, weight: Column | None = None) -> DataFrame:
+def in_blocks(rows: DataFrame, keys: list[str], node: str, columns: list[str], size: int, weight: Column | None = None, details: DataFrame | None = None) -> DataFrame:
     """Packs the rows of each key into blocks of about `size`: keys and `members`, an array of structs.
 
-    Rows may weigh more than 1.
+    Rows may weigh more than 1. `details` has more columns per node, which join the rows only once their
+    block is known, so that wide rows are moved once.
 
     However many rows share a key, a block stays small; comparing blocks with each other then covers a
     group without ever gathering it in one task.
     """
     counts = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_count"))
     block = F.pmod(F.xxhash64(node), F.ceil(F.col("_count") / size))
-    packed = rows.join(counts, keys).groupBy(*keys, block.alias("_block"))
+    placed = rows.join(counts, keys).withColumn("_block", block)
+    packed = (placed.join(details, node) if details else placed).groupBy(*keys, "_block")
     return packed.agg(F.collect_list(F.struct(*columns)).alias("members")).drop("_block")

@@ -186,7 +186,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     sketches = write_and_reload(sketches, run_folder(spark, "sketches"))
     # of equal sets any one stands for all; its mark says which text to read for the full set
     nodes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("least"), F.max("mark").alias("mark"), F.first("signature").alias("signature")
+        F.min("id").alias("least"), F.max("mark").alias("mark"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")
     )
     nodes = write_and_reload(nodes, run_folder(spark, "distinct-sets"))
     comparison = _Comparison(chosen.select("text", "number"), nodes, shingle_words, similarity)
@@ -218,12 +218,14 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
         return write_and_reload(apart, run_folder(spark, "apart"))
 
     signatures = nodes.select("node", "signature")
-    closest = _compare_blocks(still_apart(groups).join(signatures, "node"), _closest(similarity))
+    closest = _compare_blocks(still_apart(groups), signatures, _closest(similarity))
     links = links.unionByName(comparison.verified(closest.distinct()))
     apart = still_apart(connected_components(links))
     if not apart.isEmpty():
         sets = comparison.full_sets(apart).dropDuplicates(["node"])
-        links = links.unionByName(_compare_blocks(apart.join(signatures, "node").join(sets, "node"), _joining(similarity)))
+        sized = apart.join(nodes.select("node", "n_shingles"), "node")
+        details = write_and_reload(signatures.join(sets, "node"), run_folder(spark, "full-sets"))
+        links = links.unionByName(_compare_blocks(sized, details, _joining(similarity)))
     groups = connected_components(links)
 
     labelled = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -247,10 +249,13 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     return keyed.join(kept.select("_copy"), "_copy", "left_semi").dropDuplicates(["_copy"]).drop("_copy")
 
 
-def _compare_blocks(members: DataFrame, compare: Callable[[pa.Array, pa.Array], list[tuple[bytes, bytes]]]) -> DataFrame:
-    """Pairs that `compare` finds between members outside their bucket's main group and all others."""
-    columns = [c for c in ("node", "component", "signature", "shingles") if c in members.columns]
-    weight = 1 + F.length("shingles") / SET_BYTES if "shingles" in columns else None
+def _compare_blocks(members: DataFrame, details: DataFrame, compare: Callable[[pa.Array, pa.Array], list[tuple[bytes, bytes]]]) -> DataFrame:
+    """Pairs that `compare` finds between members outside their bucket's main group and all others.
+
+    `details` holds each node's signature, and its shingles if they are compared as well.
+    """
+    columns = ["node", "component", *details.drop("node").columns]
+    weight = 1 + 8 * F.col("n_shingles") / SET_BYTES if "shingles" in columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,8 +264,8 @@ def _compare_blocks(members: DataFrame, compare: Callable[[pa.Array, pa.Array],
                 if pairs:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*pairs)], ["a", "b"])
 
-    strays = in_blocks(members.where("component != main"), ["key"], "node", columns, BLOCK, weight).withColumnRenamed("members", "strays")
-    blocks = strays.join(in_blocks(members, ["key"], "node", columns, 4 * BLOCK, weight), "key")
+    strays = in_blocks(members.where("component != main"), ["key"], "node", columns, BLOCK, weight, details).withColumnRenamed("members", "strays")
+    blocks = strays.join(in_blocks(members, ["key"], "node", columns, 4 * BLOCK, weight, details), "key")
     return blocks.select("strays", "members").mapInArrow(run, "a binary, b binary")
 
 
