@@ -10,9 +10,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether Spark deletes a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -54,16 +60,36 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "gapmap", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside leave no shuffle files on the executors' disks.
+
+    Spark otherwise keeps them until the driver collects garbage, so a job of many steps would hold
+    those of all its steps at once.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `df` as Parquet at `path` and return the written table.
 
     Reading the written files back cuts the lineage, so later actions do not
-    recompute the job.
+    recompute the job.  Nothing reads the job's shuffles again either, so they
+    are freed at once.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with freed_shuffles(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
