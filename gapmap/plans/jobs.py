@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapmap.functions import columns as C
@@ -24,14 +25,16 @@ from gapmap.operators import cleaning as CL
 from gapmap.operators import drilldown as DD
 from gapmap.operators import files as FILES
 from gapmap.operators import hotspots as HOT
+from gapmap.operators import nearest as NEAR
 from gapmap.operators import regions as REG
 from gapmap.operators import requests as REQ
 from gapmap.operators import sessions as SES
+from gapmap.operators import streets as ST
 from gapmap.operators import trends as TR
 from gapmap.operators import waiting as WAIT
 from gapmap.operators.filtering import default_filter, filter_bookings
 from gapmap.sources import export as SRC
-from gapmap.sources.snapshot import CleanSnapshot, LineHistory, LineSnapshot
+from gapmap.sources.snapshot import CleanSnapshot, LineHistory, LineSnapshot, SharedSnapshot
 from gapmap.storage import lasting_root, read_table, run_folder, settled, table_path, write_and_reload
 
 EXPORT = "demand_export"
@@ -208,6 +211,23 @@ def upsert_snapshot(spark: SparkSession, data_dir: str, folder: str | None = Non
     return snap.merge(raw_export(spark, data_dir))
 
 
+def shared_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load both exports into one stored snapshot from three sessions at once; return every line's current version."""
+    folder = folder or snapshot_folder(spark, "shared-lines", data_dir)
+    day_modes = {EXPORT: CL.NUMERIC, EXPORT_NAMED: CL.TEXT}
+    correction = F.col("export_file").endswith("_corr.csv")
+
+    def load(source: str, wanted: Column) -> None:
+        session = spark.newSession()
+        SharedSnapshot(session, folder, day_modes).load(read_table(session, data_dir, source).where(wanted), source)
+
+    with ThreadPoolExecutor() as sessions:
+        loads = [sessions.submit(load, *part) for part in ((EXPORT, ~correction), (EXPORT, correction), (EXPORT_NAMED, F.lit(True)))]
+    for done in loads:
+        done.result()
+    return SharedSnapshot(spark, folder, day_modes).served()
+
+
 def booking_line_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the export's files to the stored history and return every line version with the time it held."""
     history = LineHistory(spark, folder or snapshot_folder(spark, "line-history", data_dir))
@@ -399,6 +419,32 @@ def driver_waiting_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return WAIT.waiting_points(filtered(spark, data_dir, cells=False))
 
 
+def points_with_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct pickup points on the globe with their summed bookings of the opening view."""
+    view = filtered(spark, data_dir, cells=False).where("lat <= 90")
+    return view.groupBy("lat", "lng").agg(F.sum("total_bookings").alias("bookings"))
+
+
+def nearest_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landmark nearest to every pickup point with unmet demand, so that reports can name places people know."""
+    return NEAR.nearest_landmarks(points_with_bookings(spark, data_dir), read_table(spark, data_dir, "landmarks"))
+
+
+def street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup points where bookings crowd within 100 metres, grouped into places small enough to send a driver to."""
+    return ST.street_hotspots(points_with_bookings(spark, data_dir).where("bookings > 0"))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell and day, how far unmet bookings depart from the last four weeks, to notice incidents."""
+    return TR.unusual_days(settled(TR.dated_lines(raw_export(spark, data_dir))))
+
+
+def daily_figure_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's unmet bookings changed as late files and corrections came in."""
+    return TR.figure_settling(raw_export(spark, data_dir))
+
+
 def weekly_cell_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmet bookings per cell and week with corrections applied, and the change from week to week."""
     return TR.weekly_cell_trend(settled(TR.dated_lines(raw_export(spark, data_dir))))

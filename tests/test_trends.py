@@ -2,11 +2,14 @@
 
 import datetime as dt
 import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from gapmap.functions.columns import DAY_NAMES
 from gapmap.operators import trends
+from gapmap.operators.history import line_versions
 from gapmap.operators.waiting import waiting_points
 from gapmap.plans import jobs
 from gapmap.sources.snapshot import LineSnapshot
@@ -60,7 +63,7 @@ def test_forecast_beats_the_week_before_and_ignores_the_test_days(lines):
 
 
 def test_no_lines(lines):
-    assert trends.weekly_cell_trend(lines.limit(0)).count() == trends.backtest(lines.limit(0)).count() == 0
+    assert trends.weekly_cell_trend(lines.limit(0)).count() == trends.backtest(lines.limit(0)).count() == trends.unusual_days(lines.limit(0)).count() == 0
 
 
 def test_waiting_points(spark, odd_dir):
@@ -86,3 +89,42 @@ def test_waiting_points(spark, odd_dir):
 def test_few_pickup_points_are_waiting_points(spark):
     view = spark.createDataFrame([(3.1, 101.5, 4), (3.2, 101.6, 9), (3.1, 101.5, 2), (3.3, 101.7, 0)], "lat double, lng double, total_bookings long")
     assert [tuple(r) for r in waiting_points(view).collect()] == [(1, 3.2, 101.6, 9, 1), (2, 3.1, 101.5, 6, 1)]
+
+
+def test_unusual_days_equal_plain_medians(lines):
+    sums = {}
+    for r in lines.collect():
+        sums[r.h3_cell, r.date] = sums.get((r.h3_cell, r.date), 0) + r.total_bookings
+    days = sorted({day for _, day in sums})
+    got = {(r.h3_cell, r.day): tuple(r)[2:] for r in trends.unusual_days(lines).collect()}
+    assert len(days) > 28 and set(got) == {(cell, day) for cell, _ in sums for day in days}
+    for cell in {cell for cell, _ in sums}:
+        bookings = [sums.get((cell, day), 0) for day in days]
+        for n, day in enumerate(days):
+            usual = spread = score = None
+            if n >= 28:
+                usual = statistics.median(bookings[n - 28 : n])
+                spread = statistics.median(abs(b - usual) for b in bookings[n - 28 : n])
+                score = (bookings[n] - usual) / spread if spread else None
+            assert got[cell, day] == (bookings[n], usual, spread, score)
+
+
+def test_settling_equals_the_state_of_every_evening(spark, odd_dir):
+    versions, dates = {}, {}
+    for r in line_versions(jobs.raw_export(spark, odd_dir)).drop("h3_cell").collect():
+        counts = r.kept and r.day_name in DAY_NAMES and 0 <= r.booking_hour < 24
+        versions.setdefault(r.row_id, []).append((r.valid_from, r.export_file, r.total_bookings if counts else 0))
+        slot = re.search(r"_(\d{4})(\d\d)(\d\d)_(\d\d)(_corr)?\.csv$", r.export_file)
+        if slot:
+            dates[r.row_id] = min(dates.get(r.row_id, dt.date.max), dt.date(*map(int, slot.groups()[:3])))
+    lines = {}
+    for row_id, date in dates.items():
+        lines.setdefault(date, []).append(sorted(versions[row_id]))
+    want = {}
+    for date, own in lines.items():
+        evenings = sorted({at.date() for of in own for at, *_ in of})
+        states = [sum(([n for at, _, n in of if at.date() <= evening] or [0])[-1] for of in own) for evening in evenings]
+        for evening, now, before in zip(evenings, states, [0, *states]):
+            want[date, evening] = (now, now - before, states[-1], now / states[-1] if states[-1] else None)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in trends.figure_settling(jobs.raw_export(spark, odd_dir)).collect()}
+    assert len(want) > len(lines) and got == want
