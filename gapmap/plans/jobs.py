@@ -514,8 +514,9 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmet bookings carried by export files written more than an hour after the hour they cover."""
-    return FILES.late_file_impact(raw_export(spark, data_dir))
+    """Unmet bookings carried by files of either export written more than an hour after the hour they cover."""
+    named = FILES.late_file_impact(read_table(spark, data_dir, EXPORT_NAMED), CL.TEXT)
+    return FILES.late_file_impact(raw_export(spark, data_dir)).unionByName(named)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
