@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapmap.operators.cleaning import AUTO, classify_export, kept_rows, resolve_day_mode
+from gapmap.operators.cleaning import AUTO, classify_export, kept_rows, resolve_day_mode, together
 from gapmap.operators.files import file_slot
 from gapmap.operators.filtering import default_filter, filter_condition
 from gapmap.sources.snapshot import stored_lines
@@ -29,18 +29,24 @@ def dated_lines(raw: DataFrame, day_mode: str = AUTO) -> DataFrame:
     mode = resolve_day_mode(raw, day_mode)
     lines = stored_lines(raw)
     order = F.struct("exported_at", "export_file")
-    current = lines.groupBy("row_id").agg(
+    current = together(lines, "row_id").groupBy("row_id").agg(
         F.max_by(F.struct(*(c for c in lines.columns if c != "row_id")), order).alias("line"),
         F.min(file_slot(F.col("export_file"))).cast("date").alias("date"),
     )
-    typed = classify_export(current.where("date is not null").select("row_id", "date", "line.*"), day_mode=mode, keep=("row_id", "date"))
+    dated = current.where("date is not null").select("row_id", "date", "line.*")
+    typed = classify_export(dated, day_mode=mode, keep=("row_id", "date"), shuffled=True)
     return default_filter(kept_rows(typed, keep=("row_id", "date")))
 
 
+def hourly_sums(lines: DataFrame) -> DataFrame:
+    """`dated_lines` summed per cell, date and hour, which is all that trends and forecasts need of them."""
+    return lines.groupBy("h3_cell", "date", "booking_hour").agg(F.sum("total_bookings").alias("total_bookings"))
+
+
 def weekly_cell_trend(lines: DataFrame) -> DataFrame:
     """Per cell and week, without gaps: bookings, those of the week before, and the change.
 
-    `lines` are `dated_lines`.  Weeks begin on Monday and run from the first to the last one that
+    `lines` are `dated_lines` or their `hourly_sums`.  Weeks begin on Monday and run from the first to the last one that
     has a line in any cell.
     """
     week = F.trunc("date", "week").alias("week_start")
@@ -62,7 +68,7 @@ def _median(values: Column) -> Column:
 def unusual_days(lines: DataFrame) -> DataFrame:
     """Per cell and day, how far its bookings depart from those of the last four weeks.
 
-    `lines` are `dated_lines`.  Dates without a line in any cell, such as outages of the feed, are no days;
+    `lines` are `dated_lines` or their `hourly_sums`.  Dates without a line in any cell, such as outages of the feed, are no days;
     on other days a cell without lines has 0 bookings.  `usual` is the median of the 28 days before, and
     `spread` that of their distances from it; both are null on the first 28 days.  `score` is the departure
     in spreads, null where the spread is 0.

@@ -128,3 +128,13 @@ def test_settling_equals_the_state_of_every_evening(spark, odd_dir):
             want[date, evening] = (now, now - before, states[-1], now / states[-1] if states[-1] else None)
     got = {tuple(r)[:2]: tuple(r)[2:] for r in trends.figure_settling(jobs.raw_export(spark, odd_dir)).collect()}
     assert len(want) > len(lines) and got == want
+
+
+def test_lines_are_not_read_before_they_are_used(spark, odd_dir):
+    unread = jobs.raw_export(spark, odd_dir).withColumn("Location", F.raise_error(F.lit("read too early")).cast("string"))
+    trends.dated_lines(unread, "numeric")
+
+
+def test_weekly_trend_of_hourly_sums(lines):
+    got, want = (trends.weekly_cell_trend(part).collect() for part in (trends.hourly_sums(lines), lines))
+    assert sorted(got, key=str) == sorted(want, key=str) and got
