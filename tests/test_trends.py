@@ -138,3 +138,8 @@ def test_lines_are_not_read_before_they_are_used(spark, odd_dir):
 def test_weekly_trend_of_hourly_sums(lines):
     got, want = (trends.weekly_cell_trend(part).collect() for part in (trends.hourly_sums(lines), lines))
     assert sorted(got, key=str) == sorted(want, key=str) and got
+
+
+def test_unusual_days_of_hourly_sums(lines):
+    got, want = (trends.unusual_days(part).collect() for part in (trends.hourly_sums(lines), lines))
+    assert sorted(got, key=str) == sorted(want, key=str) and got
