@@ -143,3 +143,8 @@ def test_weekly_trend_of_hourly_sums(lines):
 def test_unusual_days_of_hourly_sums(lines):
     got, want = (trends.unusual_days(part).collect() for part in (trends.hourly_sums(lines), lines))
     assert sorted(got, key=str) == sorted(want, key=str) and got
+
+
+def test_forecast_of_hourly_sums(lines):
+    got, want = (trends.backtest(part).collect() for part in (trends.hourly_sums(lines), lines))
+    assert sorted(got, key=str) == sorted(want, key=str) and got
