@@ -11,7 +11,7 @@ from gapmap.operators import cleaning as CL
 from gapmap.operators import files as FILES
 from gapmap.plans.jobs import raw_export
 from gapmap.sources import export as SRC
-from gapmap.sources.snapshot import CleanSnapshot, LineSnapshot
+from gapmap.sources.snapshot import CleanSnapshot, LineSnapshot, current_versions
 from tests.compare import assert_same
 
 
@@ -186,3 +186,9 @@ def test_counts_are_exact_up_to_the_bigint_limit(spark):
     texts = ["9223372036854775807", "9223372036854775808", "9007199254740993", "2.9", "-1.5", "1e1", "abc"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(C.whole_number(F.col("t"), 1).alias("n")).collect()
     assert [r["n"] for r in got] == [9223372036854775807, 1, 9007199254740993, 2, -1, 10, 1]
+
+
+def test_current_versions_are_picked_in_small_parts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("gapmap.operators.cleaning.LINES_PER_PART", 50)
+    raw = raw_export(spark, odd_dir)
+    assert current_versions(raw).rdd.getNumPartitions() == -(-raw.count() // 50)
