@@ -62,3 +62,9 @@ def test_stored_tables_outlive_the_session(spark, small_dir):
         assert set(jobs.snapshot_refresh(spark, small_dir).inputFiles()) == set(first.inputFiles())
     finally:
         assert first.count() == jobs.cleaned(spark, small_dir).count()
+
+
+def test_versions_are_sorted_in_small_parts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("gapmap.operators.cleaning.LINES_PER_PART", 50)
+    raw = jobs.raw_export(spark, odd_dir)
+    assert line_versions(raw, "numeric").rdd.getNumPartitions() == -(-raw.count() // 50)
