@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapmap.operators.cleaning import AUTO, classify_export, kept_rows, resolve_day_mode, together
+from gapmap.operators.cleaning import AUTO, classify_export, kept_rows, parts_for, resolve_day_mode, together
 from gapmap.operators.files import file_slot
 from gapmap.operators.filtering import default_filter, filter_condition
 from gapmap.sources.snapshot import stored_lines
@@ -97,7 +97,8 @@ def figure_settling(raw: DataFrame, day_mode: str = AUTO) -> DataFrame:
     typed = classify_export(raw, day_mode=day_mode, keep=("row_id", "export_file", "exported_at"))
     counted = F.when(F.col("reject_reason").isNull() & filter_condition(), F.col("total_bookings")).otherwise(0)
     line = Window.partitionBy("row_id")  # as many rows as files that deliver or correct the line
-    versions = typed.select("row_id", "export_file", "exported_at", counted.alias("counted")).select(
+    counts = typed.select("row_id", "export_file", "exported_at", counted.alias("counted"))
+    versions = counts.repartition(parts_for(raw), "row_id").select(
         F.min(file_slot(F.col("export_file"))).over(line).cast("date").alias("booking_date"),
         F.col("exported_at").cast("date").alias("known_date"),
         (F.col("counted") - F.lag("counted", 1, 0).over(line.orderBy("exported_at", "export_file"))).alias("change"),

@@ -148,3 +148,10 @@ def test_unusual_days_of_hourly_sums(lines):
 def test_forecast_of_hourly_sums(lines):
     got, want = (trends.backtest(part).collect() for part in (trends.hourly_sums(lines), lines))
     assert sorted(got, key=str) == sorted(want, key=str) and got
+
+
+def test_settling_sorts_small_parts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("gapmap.operators.cleaning.LINES_PER_PART", 50)
+    raw = jobs.raw_export(spark, odd_dir)
+    plan = trends.figure_settling(raw, "numeric")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(row_id#\d+L, {-(-raw.count() // 50)}\)", plan)
