@@ -88,14 +88,15 @@ def ingest(
     """Append cleaned lines to `table` and rejected lines to `quarantine`.
 
     The weekday reading is fixed for the stream (numeric for the hourly
-    export) so it cannot change between batches.
+    export) so it cannot change between batches.  Each of the two outputs
+    reads its batch anew: typing the lines twice costs about as much as
+    storing them once, and no memory that grows with the batch.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_export(batch, day_mode=day_mode, keep=INGEST_KEEP).persist()
+        classified = classify_export(batch, day_mode=day_mode, keep=INGEST_KEEP)
         _write_batch(kept_rows(classified, keep=INGEST_KEEP), table, batch_id)
         _write_batch(rejected_rows(classified), quarantine, batch_id)
-        classified.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

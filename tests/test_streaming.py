@@ -43,6 +43,15 @@ def test_ingest_survives_restart(spark, landed):
     assert feeds.appended_output(spark, quarantine).count() == CL.quarantine(raw).count()
 
 
+def test_ingest_stores_no_batch_in_memory(spark, landed, monkeypatch):
+    raw, waves, root = landed
+    base, unstored = os.path.join(root, "unstored"), []
+    cached = spark._jsparkSession.sharedState().cacheManager()
+    monkeypatch.setattr(feeds, "_write_batch", lambda *_: unstored.append(cached.isEmpty()))
+    _run_in_waves(spark, raw, waves[:1], base, lambda s: feeds.ingest(s, "clean", "quarantine", os.path.join(base, "ckpt")))
+    assert unstored and all(unstored)
+
+
 def test_density_and_kpis_streams(spark, landed):
     raw, waves, root = landed
     base = os.path.join(root, "agg")
