@@ -99,6 +99,14 @@ def test_benchmark_passages_equal_brute_force(spark, monkeypatch):
             assert (got[i]["f"]["n_words"], got[i]["hit"], got[i]["f"]["items"]) == (len(words), len(hit), sorted(names))
 
 
+def test_signatures_are_small_and_agree_where_shingles_do():
+    shingles = np.arange(1, 1001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    kept = [near_duplicates._signature(part).tobytes() for part in (shingles, shingles[:900], shingles[:500])]
+    assert {len(k) for k in kept} == {2 * near_duplicates.BANDS * near_duplicates.ROWS}
+    whole, most, half = near_duplicates._read_signatures(pa.array(kept, pa.binary()))
+    assert (whole == most).mean() > 0.8 > 0.7 > (whole == half).mean()
+
+
 def test_near_duplicates_equal_brute_force(spark):
     chance = random.Random(5)
     texts = [*ODD_TEXTS, "", "one"]
