@@ -4,6 +4,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gapmap.llm import bpe, chats, decontamination, near_duplicates, pages, quality, token_files, toxicity, urls, vectors
+from gapmap.llm import bpe, chats, decontamination, near_duplicates, pages, pieces, quality, token_files, toxicity, urls, vectors
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 WORDS = [a + b for a in "ka lo mi ne su tor vel ran".split() for b in "ba de fi go hu len mar".split()]
@@ -57,6 +58,32 @@ def test_token_files_keep_order_offsets_and_ids(spark, tmp_path):
         at += len(ids)
 
 
+def test_known_words_take_little_memory_and_are_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library, encoder = Tokenizer.from_str(definition), token_files.ChunkEncoder(definition)
+    words = [a + b + c for a in WORDS for b in WORDS for c in ("", "é", "ka")][:9000]
+    texts = [*ODD_TEXTS, "İ? é! x\u0301, don't", *(" ".join(words[i : i + 90]) + "." for i in range(0, len(words), 90))]
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == want
+    del ids, bounds
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert taken < 100 * len(words)
+    monkeypatch.setattr(encoder.store, "encode", None)  # nothing is left to learn
+    encoder.encode(pa.array(texts))
+    monkeypatch.undo()
+    monkeypatch.setattr(pieces, "MOST_PIECES", 100)  # the store starts afresh
+    ids, bounds = encoder.encode(pa.array(texts[-1:]))
+    assert ids.tolist() == want[-1] and len(encoder.store.pieces) < 100
+
+
 def test_url_rules(spark):
     rules = [urls.UrlRule("org", "/", "allow"), urls.UrlRule("a.org", "/x", "block"), urls.UrlRule("a.org", "/x/y", "allow")]
     cases = {
