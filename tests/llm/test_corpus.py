@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gapmap.llm import bpe, chats, decontamination, near_duplicates, pages, pieces, quality, token_files, toxicity, urls, vectors
+from gapmap.llm import bpe, chats, decontamination, near_duplicates, pages, quality, token_files, toxicity, urls, vectors
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 WORDS = [a + b for a in "ka lo mi ne su tor vel ran".split() for b in "ba de fi go hu len mar".split()]
@@ -42,6 +42,28 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
         assert got[i]["back"] == (text or "")
 
 
+def test_repeated_words_are_encoded_once_and_spaces_keep_their_words(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library, automaton = Tokenizer.from_str(definition), bpe.TokenAutomaton(definition)
+    seen, encode_word = [], automaton.encode_word
+    monkeypatch.setattr(automaton, "encode_word", lambda word: seen.append(word) or encode_word(word))
+    encoder = bpe.Encoder(automaton)
+    spaces = ["a  b", "a \n", "a\u3000 b", "a \x1cb", "a\x1f b", "a\x85 b", "a \xa0b", " a", "\na b", "a\nb c.\nD"]
+    marks = ["é, é! ñ?×, ÷.", "x\u0301?! y", "it's, 'S 1,2, 3.", ",,, ... a,b,", "<|endoftext|>, a", "ª º² ½, ß?"]
+    texts = [*ODD_TEXTS, *spaces, *marks, prose(1)]
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        got = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+        assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    seen.clear()
+    variants = [w + mark for w in prose(1).split()[1:] for mark in bpe.Encoder.MARKS]
+    encoder.encode(pa.array(["so " + " ".join(variants)]))
+    assert len(seen) < 30  # words that are known stay known with marks after them
+
+
 def test_token_files_keep_order_offsets_and_ids(spark, tmp_path):
     from tokenizers import Tokenizer
 
@@ -79,7 +101,7 @@ def test_known_words_take_little_memory_and_are_encoded_once(monkeypatch):
     monkeypatch.setattr(encoder.store, "encode", None)  # nothing is left to learn
     encoder.encode(pa.array(texts))
     monkeypatch.undo()
-    monkeypatch.setattr(pieces, "MOST_PIECES", 100)  # the store starts afresh
+    monkeypatch.setattr(encoder.store, "most", 100)  # the store starts afresh
     ids, bounds = encoder.encode(pa.array(texts[-1:]))
     assert ids.tolist() == want[-1] and len(encoder.store.pieces) < 100
 
