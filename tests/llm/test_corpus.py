@@ -1,10 +1,12 @@
 """Corpus operations against brute force, round trips and held-out labels. All texts are made up."""
 
+import gc
 import os
 import random
 import re
 import time
 import tracemalloc
+import weakref
 import zlib
 
 import numpy as np
@@ -64,6 +66,19 @@ def test_repeated_words_are_encoded_once_and_spaces_keep_their_words(monkeypatch
     assert len(seen) < 30  # words that are known stay known with marks after them
 
 
+def test_an_unused_encoder_is_freed_at_once():
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = bpe.Encoder(bpe.TokenAutomaton(file.read()))
+    encoder.encode(pa.array([prose(1)]))
+    left = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_token_files_keep_order_offsets_and_ids(spark, tmp_path):
     from tokenizers import Tokenizer
 
