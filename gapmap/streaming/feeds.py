@@ -102,9 +102,9 @@ def ingest(
     return _run(writer, available_now)
 
 
-def _clean_filtered(stream: DataFrame, day_mode: str) -> DataFrame:
+def _clean_filtered(stream: DataFrame, day_mode: str, cells: bool = True) -> DataFrame:
     classified = classify_export(stream, day_mode=day_mode, keep=("row_id",))
-    return kept_rows(classified).where(filter_condition())
+    return kept_rows(classified, cells=cells).where(filter_condition())
 
 
 def _complete_totals(agg: DataFrame, out: str, checkpoint: str, finish, available_now: bool) -> StreamingQuery:
@@ -128,8 +128,8 @@ def cell_density_stream(
 def kpis_stream(
     stream: DataFrame, out: str, checkpoint: str, day_mode: str = NUMERIC, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the headline total and top failure status current in `out`."""
-    agg = _clean_filtered(stream, day_mode).groupBy("status").agg(F.sum("total_bookings").alias("bookings"))
+    """Keep the headline total and top failure status current in `out`; they need no map cells."""
+    agg = _clean_filtered(stream, day_mode, cells=False).groupBy("status").agg(F.sum("total_bookings").alias("bookings"))
     return _complete_totals(agg, out, checkpoint, kpis_from_totals, available_now)
 
 

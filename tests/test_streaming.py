@@ -67,6 +67,15 @@ def test_density_and_kpis_streams(spark, landed):
     assert_same(feeds.latest_answer(spark, k_out).toPandas(), A.kpis(view).toPandas())
 
 
+def test_kpis_stream_locates_no_cells(spark, landed, monkeypatch):
+    raw, waves, root = landed
+    base = os.path.join(root, "no-cells")
+    out, want = os.path.join(base, "out"), A.kpis(default_filter(CL.clean_bookings(waves[0]))).toPandas()
+    monkeypatch.setattr(CL, "with_hex_cell", lambda points: pytest.fail("the headline needs no cells"))
+    _run_in_waves(spark, raw, waves[:1], base, lambda s: feeds.kpis_stream(s, out, os.path.join(base, "ck")))
+    assert_same(feeds.latest_answer(spark, out).toPandas(), want)
+
+
 def test_export_hour_totals_stream(spark, landed):
     raw, waves, root = landed
     base = os.path.join(root, "hours")
